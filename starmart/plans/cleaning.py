@@ -77,3 +77,27 @@ def kept_lines(cleaned: DataFrame) -> DataFrame:
 def quarantined_lines(cleaned: DataFrame) -> DataFrame:
     """Rows that failed a cleaning rule, with their status."""
     return cleaned.where(F.col("status") != KEPT)
+
+
+# DuckDB reference: every distinct staging row with its cleaning status.
+CLEAN_ORDER_LINES_SQL = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM order_lines),
+versions AS (SELECT row_id, count(*) AS n FROM distinct_rows GROUP BY row_id),
+marked AS (
+  SELECT d.*, CASE WHEN d.row_id IS NULL THEN 'null_row_id'
+                   WHEN v.n > 1 THEN 'conflicting_row_id' END AS early
+  FROM distinct_rows d LEFT JOIN versions v ON d.row_id = v.row_id
+),
+conflicts AS (
+  SELECT customer_id FROM marked WHERE early IS NULL AND customer_id IS NOT NULL
+  GROUP BY customer_id HAVING count(DISTINCT (customer_name, segment)) > 1
+)
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+       country, city, state, postal_code, region, product_id, category, sub_category, product_name,
+       sales, quantity, discount, profit,
+       CASE WHEN early IS NOT NULL THEN early
+            WHEN customer_id IN (SELECT customer_id FROM conflicts) THEN 'customer_conflict'
+            WHEN postal_code = '' THEN 'empty_postal_code'
+            ELSE 'kept' END AS status
+FROM marked
+"""

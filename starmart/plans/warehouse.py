@@ -135,3 +135,77 @@ def build_model(staging: DataFrame, kept: DataFrame) -> Warehouse:
         dim_date=dim_date(kept),
         fact=fact_sales(kept, geo),
     )
+
+
+# DuckDB statement prefix that rebuilds the kept lines, the dimensions and the
+# fact from a view named ``order_lines``; each report's reference SQL appends
+# its own final SELECT. Used by the tests as an independent second answer.
+WAREHOUSE_CTES_SQL = """
+WITH staging AS (SELECT * FROM order_lines),
+distinct_rows AS (SELECT DISTINCT * FROM order_lines),
+versions AS (
+  SELECT row_id, count(*) AS n FROM distinct_rows WHERE row_id IS NOT NULL GROUP BY row_id
+),
+unmarked AS (
+  SELECT d.* FROM distinct_rows d JOIN versions v ON d.row_id = v.row_id WHERE v.n = 1
+),
+conflicts AS (
+  SELECT customer_id FROM unmarked WHERE customer_id IS NOT NULL
+  GROUP BY customer_id HAVING count(DISTINCT (customer_name, segment)) > 1
+),
+kept AS (
+  SELECT u.* FROM unmarked u
+  WHERE (u.customer_id IS NULL OR u.customer_id NOT IN (SELECT customer_id FROM conflicts))
+    AND (u.postal_code IS NULL OR u.postal_code <> '')
+),
+dim_customer AS (
+  SELECT DISTINCT customer_id, customer_name, segment FROM kept WHERE customer_id IS NOT NULL
+),
+dim_product AS (
+  SELECT product_id, max(category) AS category, max(sub_category) AS sub_category,
+         max(product_name) AS product_name
+  FROM kept WHERE product_id IS NOT NULL GROUP BY product_id
+),
+places AS (SELECT DISTINCT country, state, city, postal_code, region FROM kept),
+dim_geo AS (
+  SELECT country, state, city, postal_code, region,
+         CAST(row_number() OVER (ORDER BY country ASC NULLS LAST, state ASC NULLS LAST,
+              city ASC NULLS LAST, postal_code ASC NULLS LAST, region ASC NULLS LAST) AS BIGINT) AS geo_id
+  FROM places
+),
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM kept),
+dim_date AS (
+  SELECT CAST(t.gs AS DATE) AS date_day, CAST(year(t.gs) AS INTEGER) AS year,
+         CAST(month(t.gs) AS INTEGER) AS month, strftime(t.gs, '%Y-%m') AS year_month,
+         CAST(quarter(t.gs) AS INTEGER) AS quarter, CAST(dayofweek(t.gs) AS INTEGER) AS day_of_week
+  FROM bounds b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(gs)
+  WHERE b.lo IS NOT NULL
+),
+fact AS (
+  SELECT k.row_id, k.order_id, k.order_date, k.ship_date, k.ship_mode, k.customer_id, k.product_id,
+         g.geo_id, k.sales, k.quantity, k.discount, k.profit
+  FROM kept k JOIN dim_geo g
+    ON k.country = g.country AND k.state = g.state AND k.city = g.city AND k.region = g.region
+   AND coalesce(k.postal_code, '') = coalesce(g.postal_code, '')
+)
+"""
+
+
+def sql_ratio(num: str, den: str, places: int = 4) -> str:
+    """DuckDB text for round(num / den, places) half away from zero, computed exactly
+    on cents as integers; NULL when den is 0 or NULL. num and den have scale 2."""
+    scale = 10 ** places
+    n = f"CAST(({num}) * 100 AS HUGEINT)"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    q = f"((abs({n}) * {2 * scale} + abs({d})) // (2 * abs({d})))"
+    return (
+        f"CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL "
+        f"ELSE CAST(sign({n}) * sign({d}) * {q} AS DECIMAL(38,0)) * CAST(0.{'0' * (places - 1)}1 AS DECIMAL(38,{places})) END"
+    )
+
+
+DIM_CUSTOMER_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM dim_customer"
+DIM_PRODUCT_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM dim_product"
+DIM_GEO_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM dim_geo"
+DIM_DATE_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM dim_date"
+FACT_SALES_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM fact"
