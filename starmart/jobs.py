@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
-from starmart.plans import quality, rollups
+from starmart.plans import insights, quality, rollups
 from starmart.plans.build import materialized_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import read_order_lines
@@ -202,3 +202,48 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_warehouse(warehouse(spark, data_dir))
+
+
+# Extended reports
+def monthly_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.monthly_category_share(warehouse(spark, data_dir))
+
+
+def ship_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.ship_delay_by_mode(warehouse(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cohort_retention(warehouse(spark, data_dir))
+
+
+def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.year_over_year_growth(warehouse(spark, data_dir))
+
+
+def monthly_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.monthly_kpi_dashboard(warehouse(spark, data_dir))
+
+
+def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.region_scorecard(warehouse(spark, data_dir))
+
+
+def discount_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.discount_margin_by_category(warehouse(spark, data_dir))
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_profile(warehouse(spark, data_dir))
+
+
+def approx_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.approx_order_count(warehouse(spark, data_dir))
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.approx_monthly_customers(warehouse(spark, data_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.approx_sales_quantiles(warehouse(spark, data_dir))
