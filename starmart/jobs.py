@@ -11,6 +11,7 @@ back by every report (see ``warehouse``). Jobs that store results write under
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
@@ -19,10 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
-from starmart.plans import insights, quality, rollups
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_latest
+from starmart.plans import build, changes, insights, quality, rollups
 from starmart.plans.build import materialized_warehouse
+from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.tables import read_order_lines
+from starmart.schema import PLACE_COLUMNS
+from starmart.session import checkpoint_root
+from starmart.sources import landing
+from starmart.sources.store import TableStore
+from starmart.sources.tables import read_order_line_changes, read_order_line_text, read_order_lines
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple[str, str], Warehouse] = {}
@@ -39,6 +46,101 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         return wh
 
 
+def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A stable folder for the stored outputs of ``job`` over ``data_dir``."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/starmart/{job}-{digest}"
+
+
+# Cleaning, dimensions, fact and the stored warehouse
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staging rows with their status; kept and quarantined rows are stored apart."""
+    cleaned = warehouse(spark, data_dir).cleaned
+    store = TableStore(spark, job_location(spark, data_dir, "clean_order_lines"))
+    store.replace_together({
+        "clean_staging": cleaned.where("status = 'kept'").drop("status"),
+        "quarantine": cleaned.where("status <> 'kept'"),
+    })
+    return cleaned
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).dim_customer
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).dim_product
+
+
+def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).dim_geo
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).dim_date
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).fact
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    location = job_location(spark, data_dir, "warehouse")
+    return build.build_warehouse(wh.staging, location, wh=wh)
+
+
+def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.write_fact_layout(warehouse(spark, data_dir).fact, job_location(spark, data_dir, "fact_layout"))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.uncleaned_key_violations(read_order_lines(spark, data_dir))
+
+
+def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unique_violations(warehouse(spark, data_dir).dim_geo, PLACE_COLUMNS)
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.upsert_foreign_key_violations(warehouse(spark, data_dir), read_order_line_changes(spark, data_dir))
+
+
+# Landing text files
+def land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landed text records, store typed rows and quarantined lines, return the stored rows."""
+    parsed = landing.parse_records(read_order_line_text(spark, data_dir))
+    store = TableStore(spark, job_location(spark, data_dir, "landing"))
+    stored = store.replace_together({
+        "staging": landing.landed_rows(parsed),
+        "quarantine": landing.rejected_lines(parsed),
+    })
+    return stored["staging"].select(*landing.LANDED_COLUMNS)
+
+
+def landing_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_rejects_by_file(read_order_line_text(spark, data_dir))
+
+
+# Change feed
+def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the stored clean staging table and return its live lines.
+
+    The stored table keeps each line's winning order key and delete tombstones,
+    so rerunning with the same changes rewrites the same rows.
+    """
+    store = TableStore(spark, job_location(spark, data_dir, "apply_line_changes"))
+    if not store.exists("clean_staging"):
+        store.replace("clean_staging", base_rows(warehouse(spark, data_dir).kept))
+    current = store.read("clean_staging")
+    merged = merge_latest(current.unionByName(change_rows(read_order_line_changes(spark, data_dir))))
+    return live_lines(store.replace("clean_staging", merged))
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_feed_audit(read_order_line_changes(spark, data_dir), read_order_lines(spark, data_dir))
+
+
 # Basic KPIs
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic.line_counts(warehouse(spark, data_dir))
