@@ -25,11 +25,14 @@ from starmart.plans import build, changes, insights, quality, rollups
 from starmart.plans.build import materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
-from starmart.schema import PLACE_COLUMNS
+from starmart.schema import CHANGE_SCHEMA, PLACE_COLUMNS, TEXT_SCHEMA
 from starmart.session import checkpoint_root
 from starmart.sources import landing
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_order_line_changes, read_order_line_text, read_order_lines
+from starmart.streaming import changes as change_streams
+from starmart.streaming.common import table_stream
+from starmart.streaming.landing import land_stream_to_end
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple[str, str], Warehouse] = {}
@@ -141,6 +144,44 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed_audit(read_order_line_changes(spark, data_dir), read_order_lines(spark, data_dir))
 
 
+# Streaming jobs: each keeps its checkpoint under the job folder, so a rerun resumes.
+def stream_land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_location(spark, data_dir, "stream_land_order_lines")
+    source = table_stream(spark, data_dir, "order_line_text", TEXT_SCHEMA)
+    return land_stream_to_end(source, f"{root}/tables", f"{root}/checkpoints")
+
+
+def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, "order_line_changes", CHANGE_SCHEMA)
+
+
+def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_location(spark, data_dir, "stream_dedup_changes")
+    return change_streams.dedup_stream_to_end(_change_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint")
+
+
+def stream_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_location(spark, data_dir, "stream_line_changes")
+    store = TableStore(spark, f"{root}/tables")
+    return change_streams.merge_stream_to_end(
+        _change_stream(spark, data_dir), warehouse(spark, data_dir).kept, store, f"{root}/checkpoint"
+    )
+
+
+def stream_daily_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_location(spark, data_dir, "stream_daily_change_totals")
+    return change_streams.daily_totals_stream_to_end(
+        _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    )
+
+
+def stream_late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_location(spark, data_dir, "stream_late_change_report")
+    return change_streams.late_report_stream_to_end(
+        _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    )
+
+
 # Basic KPIs
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic.line_counts(warehouse(spark, data_dir))
