@@ -21,7 +21,7 @@ from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_latest
-from starmart.plans import build, changes, insights, quality, rollups
+from starmart.plans import build, changes, insights, loss_model, namesakes, publish, quality, rollups
 from starmart.plans.build import materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
@@ -390,3 +390,22 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.approx_sales_quantiles(warehouse(spark, data_dir))
+
+
+# Model, grouping and whole-script entry points
+def namesake_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return namesakes.namesake_customer_groups(warehouse(spark, data_dir))
+
+
+def loss_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loss_model.loss_line_model(warehouse(spark, data_dir))
+
+
+def publish_kpi_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_kpi_results(warehouse(spark, data_dir), job_location(spark, data_dir, "kpi_results"))
+
+
+def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.refresh_from_changes(
+        warehouse(spark, data_dir), read_order_line_changes(spark, data_dir), job_location(spark, data_dir, "refresh")
+    )
