@@ -14,14 +14,14 @@ Kept lines have unique row_ids and one name and segment per customer, so the
 dimensions built from them satisfy their primary keys.
 
 Scale notes: ``distinct`` pre-aggregates map-side, so repeated copies collapse
-before the shuffle. Per-key checks are partial aggregations (a hot customer or
-row_id ships one partial row per map task) joined back; rows whose key is NULL
-are routed around the joins so no NULL-key partition forms.
+before the shuffle. The distinct rows are shuffled once more, by row_id, for the
+version count; the customer check is a partial aggregation (a hot customer
+ships one partial row per map task) whose few conflicting ids are joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.schema import KEPT, STAGING_COLUMNS
@@ -31,42 +31,35 @@ def clean_order_lines(stg: DataFrame) -> DataFrame:
     """Distinct staging rows with their cleaning ``status``."""
     distinct = stg.select(*STAGING_COLUMNS).distinct()
 
-    null_ids = distinct.where(F.col("row_id").isNull()).withColumn("status", F.lit("null_row_id"))
-    ided = distinct.where(F.col("row_id").isNotNull())
-
-    versions = ided.groupBy("row_id").agg(F.count(F.lit(1)).alias("_versions"))
-    ided = ided.join(versions, "row_id")
-    conflicting = (
-        ided.where(F.col("_versions") > 1)
-        .drop("_versions")
-        .withColumn("status", F.lit("conflicting_row_id"))
+    # Rows sharing a row_id meet in one window partition; NULL ids are spread by a
+    # hash of the whole row instead of piling into one partition.
+    spread = F.when(F.col("row_id").isNull(), F.xxhash64(*STAGING_COLUMNS))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("row_id", spread))
+    early = (
+        F.when(F.col("row_id").isNull(), F.lit("null_row_id"))
+        .when(versions > 1, F.lit("conflicting_row_id"))
     )
-    unmarked = ided.where(F.col("_versions") == 1).drop("_versions")
+    marked = distinct.withColumn("_early", early)
 
     pair = F.struct("customer_name", "segment")
     conflict_ids = (
-        unmarked.where(F.col("customer_id").isNotNull())
+        marked.where(F.col("_early").isNull() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
         .select("customer_id", F.lit(True).alias("_conflict"))
     )
-    with_customer = unmarked.where(F.col("customer_id").isNotNull()).join(conflict_ids, "customer_id", "left")
-    without_customer = unmarked.where(F.col("customer_id").isNull()).withColumn("_conflict", F.lit(None).cast("boolean"))
-    checked = with_customer.unionByName(without_customer)
+    # Usually a handful of ids: adaptive execution broadcasts it once its size is known,
+    # otherwise the join shuffles with skew splitting for the hot customers.
+    checked = marked.join(conflict_ids, "customer_id", "left")
 
-    status = (
+    status = F.coalesce(
+        F.col("_early"),
         F.when(F.col("_conflict"), F.lit("customer_conflict"))
         .when(F.col("postal_code") == "", F.lit("empty_postal_code"))
-        .otherwise(F.lit(KEPT))
-    )
-    rest = checked.withColumn("status", status).drop("_conflict")
-
-    return (
-        null_ids.select(*STAGING_COLUMNS, "status")
-        .unionByName(conflicting.select(*STAGING_COLUMNS, "status"))
-        .unionByName(rest.select(*STAGING_COLUMNS, "status"))
+        .otherwise(F.lit(KEPT)),
     )
+    return checked.select(*STAGING_COLUMNS, status.alias("status"))
 
 
 def kept_lines(cleaned: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ LINE_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN})){{{len(STAGING_FIE
 # Applied to ',' + line: every match consumes its leading comma, so empty fields are never skipped.
 TOKEN_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Anchored with \z: in Java regular expressions '$' also matches before a trailing line terminator.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 LANDED_COLUMNS = [n for n, _ in STAGING_FIELDS] + ["file_name", "line_no"]
 QUARANTINE_COLUMNS = ["record_id", "file_name", "line_no", "line"]
@@ -62,7 +63,7 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DateType):
         value = F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     elif isinstance(dtype, T.DecimalType):
-        pattern = rf"^-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?$" if dtype.scale else INTEGER_PATTERN
+        pattern = rf"^-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?\z" if dtype.scale else INTEGER_PATTERN
         value = F.when(text.rlike(pattern), text.try_cast(dtype))
     else:
         raise TypeError(f"no landing rule for {dtype}")
