@@ -49,10 +49,14 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         return wh
 
 
+# Bumped whenever stored tables or streaming state change shape, so old folders are never reused.
+STORE_LAYOUT = "v2"
+
+
 def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for the stored outputs of ``job`` over ``data_dir``."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/starmart/{job}-{digest}"
+    return f"{checkpoint_root(spark)}/starmart/{job}-{STORE_LAYOUT}-{digest}"
 
 
 # Cleaning, dimensions, fact and the stored warehouse

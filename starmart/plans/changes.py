@@ -27,17 +27,17 @@ def apply_line_changes(kept: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id with its arrival (earliest received_at)."""
-    cols = [c for c in changes.columns if c not in ("change_id", "received_at")]
-    return changes.groupBy("change_id").agg(
-        F.min("received_at").alias("received_at"), *[F.max(c).alias(c) for c in cols]
-    ).select(*changes.columns)
+    """One row per change_id: its earliest delivery, which stands for the change."""
+    cols = [c for c in changes.columns if c != "change_id"]
+    first = changes.groupBy("change_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at")).alias("_first")
+    )
+    return first.select("change_id", "_first.*").select(*changes.columns)
 
 
 def change_feed_audit(changes: DataFrame, order_lines: DataFrame) -> DataFrame:
-    per_change = changes.groupBy("change_id").agg(
-        F.min("received_at").alias("arrival"), F.max("changed_at").alias("changed_at"),
-        F.max("op").alias("op"), F.max("row_id").alias("row_id"),
+    per_change = distinct_changes(changes).select(
+        "change_id", F.col("received_at").alias("arrival"), "changed_at", "op", "row_id"
     )
     deliveries = changes.agg(F.count(F.lit(1)).alias("deliveries"))
     late = (F.unix_micros("arrival") - F.unix_micros("changed_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
@@ -74,7 +74,7 @@ def upsert_foreign_key_violations(wh: Warehouse, changes: DataFrame) -> DataFram
 
     NULL keys are exempt, as is a place with a NULL country, state, city or region.
     """
-    upserts = distinct_changes(changes.where(F.col("op") == "upsert"))
+    upserts = distinct_changes(changes).where(F.col("op") == "upsert")
     customers = _missing_keys(upserts, "customer", F.col("customer_id"), wh.dim_customer.select("customer_id"))
     products = _missing_keys(upserts, "product", F.col("product_id"), wh.dim_product.select("product_id"))
     dates = _missing_keys(
@@ -128,16 +128,16 @@ _LINE_LIST = ", ".join(["order_id", "order_date", "ship_date", "ship_mode", "cus
                         "sub_category", "product_name", "sales", "quantity", "discount", "profit"])
 
 APPLY_LINE_CHANGES_SQL = _W + f""",
-ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC, change_id DESC) AS rn
-           FROM order_line_changes),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id
+             ORDER BY changed_at DESC, change_id DESC, received_at ASC) AS rn FROM order_line_changes),
 winners AS (SELECT * FROM ranked WHERE rn = 1)
 SELECT row_id, {_LINE_LIST} FROM kept WHERE row_id NOT IN (SELECT row_id FROM winners)
 UNION ALL
 SELECT row_id, {_LINE_LIST} FROM winners WHERE op = 'upsert'"""
 
 CHANGE_FEED_AUDIT_SQL = """
-WITH c AS (SELECT change_id, min(received_at) AS arrival, max(changed_at) AS changed_at, max(op) AS op,
-                  max(row_id) AS row_id FROM order_line_changes GROUP BY change_id),
+WITH c AS (SELECT DISTINCT ON (change_id) change_id, received_at AS arrival, changed_at, op, row_id
+           FROM order_line_changes ORDER BY change_id, received_at),
 known AS (SELECT row_id FROM order_lines WHERE row_id IS NOT NULL
           UNION SELECT row_id FROM order_line_changes WHERE op = 'upsert')
 SELECT (SELECT count(*) FROM order_line_changes) AS deliveries, count(*) AS changes,
@@ -149,7 +149,8 @@ SELECT (SELECT count(*) FROM order_line_changes) AS deliveries, count(*) AS chan
 FROM c"""
 
 FOREIGN_KEY_VIOLATIONS_SQL = _W + """,
-u AS (SELECT DISTINCT ON (change_id) * FROM order_line_changes WHERE op = 'upsert'),
+u AS (SELECT * FROM (SELECT DISTINCT ON (change_id) * FROM order_line_changes ORDER BY change_id, received_at)
+      WHERE op = 'upsert'),
 miss AS (
   SELECT 'customer' AS fk_name, customer_id AS key_value, change_id FROM u
   WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer)

@@ -41,3 +41,23 @@ def staging_from(df: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"staging input lacks columns {missing}")
     return _conform(df, STAGING_SCHEMA)
+
+
+def stage_sales(spark: SparkSession, source, fmt: str = "parquet", **options) -> DataFrame:
+    """Land order lines as typed 21-column staging rows.
+
+    ``source`` is a DataFrame holding the staging columns, a parquet path, or a
+    CSV path with a header. CSV is read with the declared schema (never an
+    inferred one), doubled quotes as escapes, ``yyyy-MM-dd`` dates, and
+    ``FAILFAST`` so a malformed file stops the load; for line-by-line
+    quarantine of dirty text use ``sources.landing`` instead.
+    """
+    if isinstance(source, DataFrame):
+        return staging_from(source)
+    if fmt == "csv":
+        opts = {"header": "true", "mode": "FAILFAST", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+        opts.update(options)
+        return spark.read.schema(STAGING_SCHEMA).options(**opts).csv(source)
+    if fmt == "parquet":
+        return staging_from(spark.read.options(**options).parquet(source))
+    raise ValueError(f"unsupported staging format {fmt!r}")
