@@ -37,11 +37,6 @@ def sf001():
     return f"{DATA_ROOT}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def odd_dir():
-    return f"{DATA_ROOT}/../odd" if not os.path.isdir(f"{DATA_ROOT}/odd") else f"{DATA_ROOT}/odd"
-
-
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -1,5 +1,6 @@
 """The regex-based landing agrees with a character-by-character reading of the rules."""
 
+import os
 from collections import Counter
 
 import duckdb
@@ -7,7 +8,7 @@ import pytest
 
 import landing_reference as ref
 import oracle
-from starmart.schema import TEXT_SCHEMA
+from starmart.schema import STAGING_COLUMNS, TEXT_SCHEMA
 from starmart.sources import landing
 from starmart.sources.tables import read_order_line_text
 
@@ -31,8 +32,6 @@ def _expected(records):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_landing_matches_reference_parser(spark, which):
-    import os
-
     data_dir = f"{os.environ['TEST_DATA_DIR']}/{which}"
     records = duckdb.connect().execute(
         f"SELECT file_name, line_no, line FROM '{data_dir}/order_line_text.parquet'"
@@ -43,7 +42,7 @@ def test_landing_matches_reference_parser(spark, which):
     assert not oracle.diff(landing.landing_rejects_by_file(text).collect(), per_file)
 
 
-HEADER = ",".join(f for f, _ in __import__("starmart.schema", fromlist=["STAGING_FIELDS"]).STAGING_FIELDS)
+HEADER = ",".join(STAGING_COLUMNS)
 GOOD = '7,SO-1,2020-01-02,,Air,C1,"Doe, ""Jo""",Consumer,US,Austin,Texas,"",Central,P1,Furniture,Chairs,Seat,10.50,2,0.1000,-1.25'
 
 # Made-up lines for the test, each exercising one landing rule.
