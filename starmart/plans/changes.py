@@ -122,7 +122,7 @@ def uncleaned_key_violations(staging: DataFrame) -> DataFrame:
     return customers.unionByName(facts)
 
 
-# DuckDB reference statements (see ``WAREHOUSE_CTES_SQL``).
+# DuckDB statements giving an independent answer (see ``WAREHOUSE_CTES_SQL``).
 _LINE_LIST = ", ".join(["order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
                         "segment", "country", "city", "state", "postal_code", "region", "product_id", "category",
                         "sub_category", "product_name", "sales", "quantity", "discount", "profit"])

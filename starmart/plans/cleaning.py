@@ -72,7 +72,7 @@ def quarantined_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("status") != KEPT)
 
 
-# DuckDB reference: every distinct staging row with its cleaning status.
+# DuckDB statement: every distinct staging row with its cleaning status.
 CLEAN_ORDER_LINES_SQL = """
 WITH distinct_rows AS (SELECT DISTINCT * FROM order_lines),
 versions AS (SELECT row_id, count(*) AS n FROM distinct_rows GROUP BY row_id),

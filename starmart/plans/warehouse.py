@@ -138,7 +138,7 @@ def build_model(staging: DataFrame, kept: DataFrame) -> Warehouse:
 
 
 # DuckDB statement prefix that rebuilds the kept lines, the dimensions and the
-# fact from a view named ``order_lines``; each report's reference SQL appends
+# fact from a view named ``order_lines``; each report's DuckDB statement appends
 # its own final SELECT. Used by the tests as an independent second answer.
 WAREHOUSE_CTES_SQL = """
 WITH staging AS (SELECT * FROM order_lines),

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference statements as row multisets."""
+"""Comparing Spark results with DuckDB statements as row multisets."""
 
 from __future__ import annotations
 

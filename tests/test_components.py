@@ -3,7 +3,7 @@
 import os
 import random
 
-import components_reference as ref
+import components_bruteforce as ref
 import oracle
 from starmart import jobs
 from starmart.operators.components import connected_components

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-import landing_reference as ref
+import landing_rules as ref
 import oracle
 from starmart.schema import STAGING_COLUMNS, TEXT_SCHEMA
 from starmart.sources import landing
@@ -31,7 +31,7 @@ def _expected(records):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_landing_matches_reference_parser(spark, which):
+def test_landing_matches_plain_python_parser(spark, which):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/{which}"
     records = duckdb.connect().execute(
         f"SELECT file_name, line_no, line FROM '{data_dir}/order_line_text.parquet'"
