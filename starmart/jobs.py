@@ -21,7 +21,7 @@ from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_latest
-from starmart.plans import build, changes, insights, loss_model, namesakes, publish, quality, rollups
+from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
 from starmart.plans.build import materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
@@ -413,3 +413,16 @@ def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.refresh_from_changes(
         warehouse(spark, data_dir), read_order_line_changes(spark, data_dir), job_location(spark, data_dir, "refresh")
     )
+
+
+# Further retail reports
+def returns_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extras.returns_by_category_month(warehouse(spark, data_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extras.customer_rfm_segments(warehouse(spark, data_dir))
+
+
+def ship_mode_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extras.ship_mode_mix_by_region(warehouse(spark, data_dir))
