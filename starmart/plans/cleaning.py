@@ -14,14 +14,14 @@ Kept lines have unique row_ids and one name and segment per customer, so the
 dimensions built from them satisfy their primary keys.
 
 Scale notes: ``distinct`` pre-aggregates map-side, so repeated copies collapse
-before the shuffle. The distinct rows are shuffled once more, by row_id, for the
-version count; the customer check is a partial aggregation (a hot customer
-ships one partial row per map task) whose few conflicting ids are joined back.
+before the shuffle, and it is the only shuffle of whole rows. Per-key checks are
+narrow partial aggregations (a hot row_id or customer ships one partial row per
+map task) whose few offending keys are joined back to the distinct rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schema import KEPT, STAGING_COLUMNS
@@ -31,15 +31,26 @@ def clean_order_lines(stg: DataFrame) -> DataFrame:
     """Distinct staging rows with their cleaning ``status``."""
     distinct = stg.select(*STAGING_COLUMNS).distinct()
 
-    # Rows sharing a row_id meet in one window partition; NULL ids are spread by a
-    # hash of the whole row instead of piling into one partition.
-    spread = F.when(F.col("row_id").isNull(), F.xxhash64(*STAGING_COLUMNS))
-    versions = F.count(F.lit(1)).over(Window.partitionBy("row_id", spread))
+    # Row_ids holding two different rows, found without a second wide shuffle: per row_id,
+    # the min and max of a row fingerprint (two independent hashes over every column and
+    # its NULL flag) differ exactly when its rows differ, barring a 96-bit collision.
+    # The partial aggregation ships one narrow row per row_id and map task.
+    flags = [F.col(c).isNull() for c in STAGING_COLUMNS]
+    fingerprint = F.struct(
+        F.xxhash64(*STAGING_COLUMNS, *flags).alias("h1"), F.hash(*STAGING_COLUMNS, *flags).alias("h2")
+    )
+    twins = (
+        stg.where(F.col("row_id").isNotNull())
+        .groupBy("row_id")
+        .agg(F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .select("row_id", F.lit(True).alias("_twin"))
+    )
     early = (
         F.when(F.col("row_id").isNull(), F.lit("null_row_id"))
-        .when(versions > 1, F.lit("conflicting_row_id"))
+        .when(F.col("_twin"), F.lit("conflicting_row_id"))
     )
-    marked = distinct.withColumn("_early", early)
+    marked = distinct.join(twins, "row_id", "left").withColumn("_early", early).drop("_twin")
 
     pair = F.struct("customer_name", "segment")
     conflict_ids = (

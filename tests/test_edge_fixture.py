@@ -134,3 +134,9 @@ def test_cleaning_rules(spark):
     assert statuses(twin) == [(1, "conflicting_row_id"), (1, "conflicting_row_id")]
     assert statuses(empty_postal) == [(7, "empty_postal_code")]
     assert statuses(no_id) == [(None, "null_row_id")]
+
+    # Two versions of line 2 that differ only in which date is missing must still conflict.
+    a = base[1][:2] + (base[1][2], None) + base[1][4:]
+    b = base[1][:2] + (None, base[1][2]) + base[1][4:]
+    swapped = [base[0], a, b] + base[2:]
+    assert statuses(swapped) == [(2, "conflicting_row_id"), (2, "conflicting_row_id")]
