@@ -41,8 +41,12 @@ def dim_customer(kept: DataFrame) -> DataFrame:
 
 
 def dim_product(kept: DataFrame) -> DataFrame:
+    # String maxima need a sort-based aggregate; a hash-based distinct first reduces
+    # the lines to the few spellings of each product.
     return (
         kept.where(F.col("product_id").isNotNull())
+        .select("product_id", "category", "sub_category", "product_name")
+        .distinct()
         .groupBy("product_id")
         .agg(
             F.max("category").alias("category"),
