@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
-from starmart.operators.merge import base_rows, change_rows, live_lines, merge_latest
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
 from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
 from starmart.plans.build import materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
@@ -140,7 +140,7 @@ def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     if not store.exists("clean_staging"):
         store.replace("clean_staging", base_rows(warehouse(spark, data_dir).kept))
     current = store.read("clean_staging")
-    merged = merge_latest(current.unionByName(change_rows(read_order_line_changes(spark, data_dir))))
+    merged = merge_into(current, change_rows(read_order_line_changes(spark, data_dir)))
     return live_lines(store.replace("clean_staging", merged))
 
 

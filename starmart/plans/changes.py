@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.combine import combine_rows
-from starmart.operators.merge import base_rows, change_rows, live_lines, merge_latest
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
 from starmart.plans.warehouse import WAREHOUSE_CTES_SQL as _W
 from starmart.plans.warehouse import Warehouse, place_match, prefixed_geo
 from starmart.schema import PLACE_COLUMNS
@@ -23,7 +23,7 @@ LATE_AFTER_SECONDS = 24 * 3600
 
 def apply_line_changes(kept: DataFrame, changes: DataFrame) -> DataFrame:
     """Clean staging lines with the change feed merged in: latest change per row_id wins."""
-    return live_lines(merge_latest(base_rows(kept).unionByName(change_rows(changes))))
+    return live_lines(merge_into(base_rows(kept), change_rows(changes)))
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
