@@ -38,9 +38,14 @@ _LOCK = threading.Lock()
 _BUILT: dict[tuple[str, str], Warehouse] = {}
 
 
+def _location_key(data_dir: str) -> str:
+    """``data_dir`` in one canonical spelling; URIs such as ``s3a://...`` are kept as given."""
+    return data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+
+
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse of ``data_dir`` for this session, built and written on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, _location_key(data_dir))
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:
@@ -50,12 +55,12 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 # Bumped whenever stored tables or streaming state change shape, so old folders are never reused.
-STORE_LAYOUT = "v2"
+STORE_LAYOUT = "v3"
 
 
 def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for the stored outputs of ``job`` over ``data_dir``."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(_location_key(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/starmart/{job}-{STORE_LAYOUT}-{digest}"
 
 

@@ -1,20 +1,22 @@
 """Writing tables: scratch materialisation and a versioned parquet table store.
 
 Plain parquet has no transactions, so a stored table is a folder of immutable
-versions plus a small pointer file naming the current one. Replacing a table
-writes a new version and then moves the pointer; readers never see a
-half-written version, and a crash during a write leaves the old version
-current. ``replace_together`` writes every new version first and only then
-moves all pointers.
+versions plus an append-only commit log naming the current one. Replacing a
+table writes a new version and then appends a commit record; readers never see
+a half-written version, and a crash during a write leaves the old version
+current. Commit records are one small JSON file each, written through Spark's
+own output commit protocol, so a record is either wholly visible or absent.
+``replace_together`` writes every new version first and only then commits.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import scratch_path
 
@@ -38,43 +40,6 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = fs.create(tmp, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 class TableStore:
     """Named parquet tables under one root folder, replaced version by version."""
 
@@ -82,12 +47,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_CURRENT"
+    COMMIT_SCHEMA = "seq long, path string, version string, batch_id long"
+
+    def _log(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
 
     def current(self, name: str) -> dict | None:
-        text = _read_text(self.spark, self._pointer(name))
-        return json.loads(text) if text else None
+        """The last commit record of ``name``, or None before the first commit."""
+        try:
+            log = self.spark.read.schema(self.COMMIT_SCHEMA).json(self._log(name))
+        except AnalysisException:
+            return None
+        last = log.orderBy(F.col("seq").desc()).limit(1).collect()
+        return last[0].asDict() if last else None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -114,7 +86,16 @@ class TableStore:
         return {"path": path, "version": version}
 
     def commit(self, name: str, info: Mapping) -> None:
-        _write_text(self.spark, self._pointer(name), json.dumps(dict(info)))
+        """Make a staged version current by appending a commit record."""
+        previous = self.current(name)
+        record = {
+            "seq": (previous["seq"] + 1) if previous else 0,
+            "path": info["path"],
+            "version": info.get("version"),
+            "batch_id": info.get("batch_id"),
+        }
+        row = self.spark.createDataFrame([record], self.COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self._log(name))
 
     def replace(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         info = self.stage(name, df, **kwargs)
@@ -123,7 +104,7 @@ class TableStore:
 
     def replace_together(self, tables: Mapping[str, DataFrame],
                          layouts: Mapping[str, Mapping] | None = None) -> dict[str, DataFrame]:
-        """Stage every table first, then move all pointers."""
+        """Stage every table first, then commit them all."""
         layouts = layouts or {}
         staged = {name: self.stage(name, df, **layouts.get(name, {})) for name, df in tables.items()}
         for name, info in staged.items():
