@@ -80,8 +80,8 @@ def materialized_warehouse(staging: DataFrame) -> Warehouse:
         fact=layout.select(*FACT_COLUMNS),
         counts=counts,
         fact_layout=layout,
+        cleaned=cleaned,
     )
-    wh.cleaned = cleaned
     return wh
 
 

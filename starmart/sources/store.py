@@ -11,6 +11,7 @@ own output commit protocol, so a record is either wholly visible or absent.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -41,11 +42,16 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None,
 
 
 class TableStore:
-    """Named parquet tables under one root folder, replaced version by version."""
+    """Named parquet tables under one root folder, replaced version by version.
+
+    One writer per table at a time (a job, or one streaming query); an instance
+    remembers its own last commit so it need not read the log back.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: dict[str, dict] = {}  # the last commit this instance made, per table
 
     COMMIT_SCHEMA = "seq long, path string, version string, batch_id long"
 
@@ -54,6 +60,8 @@ class TableStore:
 
     def current(self, name: str) -> dict | None:
         """The last commit record of ``name``, or None before the first commit."""
+        if name in self._own:
+            return self._own[name]
         try:
             log = self.spark.read.schema(self.COMMIT_SCHEMA).json(self._log(name))
         except AnalysisException:
@@ -89,13 +97,14 @@ class TableStore:
         """Make a staged version current by appending a commit record."""
         previous = self.current(name)
         record = {
-            "seq": (previous["seq"] + 1) if previous else 0,
+            "seq": max(time.time_ns(), (previous["seq"] + 1) if previous else 0),
             "path": info["path"],
             "version": info.get("version"),
             "batch_id": info.get("batch_id"),
         }
         row = self.spark.createDataFrame([record], self.COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(self._log(name))
+        self._own[name] = record
 
     def replace(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         info = self.stage(name, df, **kwargs)

@@ -70,3 +70,26 @@ def test_refresh_matches_a_rebuild_from_merged_lines(spark, sf001, scratch):
     assert counts == expected
     audit = TableStore(spark, f"{scratch}/r/staging").read("audit").collect()
     assert len(audit) == 1 and audit[0]["fact_rows"] == expected["fact_sales"]
+
+
+def test_stored_warehouse_reads_back(spark, scratch):
+    stg = staging(spark)
+    location = f"{scratch}/wh"
+    build.build_warehouse(stg, location, database="fixture_back")
+    stored = build.read_warehouse(spark, location, stg)
+    lazy = build_model(stg, kept_lines(clean_order_lines(stg)))
+    from starmart.plans.kpis_windows import monthly_growth
+
+    assert not oracle.diff(monthly_growth(stored).collect(), monthly_growth(lazy).collect())
+    assert stored.fact.columns == lazy.fact.columns
+
+
+def test_csv_staging_round_trip(spark, scratch):
+    from starmart.sources.tables import stage_sales
+
+    stg = staging(spark)
+    stg.write.option("header", "true").option("escape", '"').csv(f"{scratch}/csv")
+    back = stage_sales(spark, f"{scratch}/csv", fmt="csv")
+    assert back.schema == stg.schema
+    assert not oracle.diff(back.collect(), stg.collect())
+    assert stage_sales(spark, stg).schema == stg.schema
