@@ -55,7 +55,7 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 # Bumped whenever stored tables or streaming state change shape, so old folders are never reused.
-STORE_LAYOUT = "v3"
+STORE_LAYOUT = "v4"
 
 
 def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -69,11 +69,8 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct staging rows with their status; kept and quarantined rows are stored apart."""
     cleaned = warehouse(spark, data_dir).cleaned
     store = TableStore(spark, job_location(spark, data_dir, "clean_order_lines"))
-    store.replace_together({
-        "clean_staging": cleaned.where("status = 'kept'").drop("status"),
-        "quarantine": cleaned.where("status <> 'kept'"),
-    })
-    return cleaned
+    # One write partitioned by status: status=kept is the clean staging table, the rest the quarantine.
+    return store.replace("cleaned", cleaned, partition_by=["status"]).select(*cleaned.columns)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +120,8 @@ def land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed text records, store typed rows and quarantined lines, return the stored rows."""
     parsed = landing.parse_records(read_order_line_text(spark, data_dir))
     store = TableStore(spark, job_location(spark, data_dir, "landing"))
-    stored = store.replace_together({
-        "staging": landing.landed_rows(parsed),
-        "quarantine": landing.rejected_lines(parsed),
-    })
-    return stored["staging"].select(*landing.LANDED_COLUMNS)
+    stored = store.replace("landed", landing.landing_outcomes(parsed), partition_by=[landing.OUTCOME])
+    return landing.loaded_part(stored)
 
 
 def landing_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +151,7 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_location(spark, data_dir, "stream_land_order_lines")
     source = table_stream(spark, data_dir, "order_line_text", TEXT_SCHEMA)
-    return land_stream_to_end(source, f"{root}/tables", f"{root}/checkpoints")
+    return land_stream_to_end(source, f"{root}/landed", f"{root}/checkpoint")
 
 
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

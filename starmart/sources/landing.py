@@ -116,6 +116,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("kind") == "data") & ~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
+OUTCOME = "outcome"
+
+
+def landing_outcomes(parsed: DataFrame) -> DataFrame:
+    """Every data line once, with ``outcome`` 'loaded' or 'rejected', typed columns and raw text.
+
+    Stored partitioned by outcome, one parse and one write give both the staging
+    rows (``outcome = 'loaded'``) and the quarantine (``outcome = 'rejected'``).
+    """
+    outcome = F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("rejected"))
+    data = parsed.where(F.col("kind") == "data")
+    return data.select(*LANDED_COLUMNS, "record_id", "line", outcome.alias(OUTCOME))
+
+
+def loaded_part(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col(OUTCOME) == "loaded").select(*LANDED_COLUMNS)
+
+
+def rejected_part(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col(OUTCOME) == "rejected").select(*QUARANTINE_COLUMNS)
+
+
 def land_order_lines(text: DataFrame) -> DataFrame:
     return landed_rows(parse_records(text))
 

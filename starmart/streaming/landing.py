@@ -1,41 +1,42 @@
 """Continuous landing of text records with exactly-once staging and quarantine.
 
-Two streaming queries share the parsing plan of the batch landing job: one
-appends typed rows to the staging folder, the other appends rejected lines
-to the quarantine folder. Both use the parquet file sink, whose commit log
-makes every micro-batch visible exactly once, and each keeps its progress in
-its own checkpoint, so a stop and restart resumes where it left off. Reading
-a sink folder with ``spark.read`` sees only committed batches.
+One streaming query applies the parsing plan of the batch landing job and
+appends every data line to a parquet folder partitioned by outcome: typed rows
+under ``outcome=loaded`` (the staging rows), rejected lines with their raw text
+under ``outcome=rejected`` (the quarantine). The file sink's commit log makes
+every micro-batch visible exactly once, and the checkpoint keeps progress, so a
+stop and restart resumes where it left off; ``spark.read`` of the folder sees
+only committed batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmart.sources.landing import LANDED_COLUMNS, landed_rows, parse_records, rejected_lines
+from starmart.sources.landing import OUTCOME, landing_outcomes, loaded_part, parse_records
 from starmart.streaming.common import run_to_end
 
 
-def start_landing(text_stream: DataFrame, sink_root: str, checkpoint_root: str, available_now: bool = True):
-    """Start the staging and quarantine queries; returns both handles."""
-    parsed = parse_records(text_stream)
-    queries = []
-    for name, rows in (("staging", landed_rows(parsed)), ("quarantine", rejected_lines(parsed))):
-        writer = (
-            rows.writeStream.format("parquet")
-            .option("path", f"{sink_root}/{name}")
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        queries.append(writer.start())
-    return queries
+def start_landing(text_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Start the landing query; returns its handle."""
+    writer = (
+        landing_outcomes(parse_records(text_stream)).writeStream.format("parquet")
+        .partitionBy(OUTCOME)
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
-def land_stream_to_end(text_stream: DataFrame, sink_root: str, checkpoint_root: str) -> DataFrame:
+def read_landed(spark, sink: str, schema) -> DataFrame:
+    """Everything committed so far, with the outcome partition column."""
+    return spark.read.schema(schema).parquet(sink)
+
+
+def land_stream_to_end(text_stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Land everything available now and return the staging rows committed so far."""
-    for q in start_landing(text_stream, sink_root, checkpoint_root):
-        run_to_end(q)
-    spark = text_stream.sparkSession
-    schema = landed_rows(parse_records(text_stream)).schema
-    return spark.read.schema(schema).parquet(f"{sink_root}/staging").select(*LANDED_COLUMNS)
+    run_to_end(start_landing(text_stream, sink, checkpoint))
+    schema = landing_outcomes(parse_records(text_stream)).schema
+    return loaded_part(read_landed(text_stream.sparkSession, sink, schema))
