@@ -74,44 +74,54 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer id of the kept lines, with its name and segment."""
     return warehouse(spark, data_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: one row per product id; category, sub-category and name are each their own maximum."""
     return warehouse(spark, data_dir).dim_product
 
 
 def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place dimension: distinct delivery places numbered 1..N in (country, state, city, postal code, region) order."""
     return warehouse(spark, data_dir).dim_geo
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar: every day from the first to the last order date, with year, month, quarter and weekday (Sunday 0)."""
     return warehouse(spark, data_dir).dim_date
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: kept lines whose place matches dim_geo, with the place replaced by geo_id."""
     return warehouse(spark, data_dir).fact
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and store the four dimensions and the fact together; return the stored row counts."""
     wh = warehouse(spark, data_dir)
     location = job_location(spark, data_dir, "warehouse")
     return build.build_warehouse(wh.staging, location, wh=wh)
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by order year, clustered for lookups; return the stored rows read back."""
     return build.write_fact_layout(warehouse(spark, data_dir).fact, job_location(spark, data_dir, "fact_layout"))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated keys of dim_customer and the fact when built from uncleaned staging."""
     return changes.uncleaned_key_violations(read_order_lines(spark, data_dir))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated five-part place keys in dim_geo (keys with a NULL part exempt); empty when built correctly."""
     return unique_violations(warehouse(spark, data_dir).dim_geo, PLACE_COLUMNS)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, product, date and place keys of upserted changes that the current dimensions lack."""
     return changes.upsert_foreign_key_violations(warehouse(spark, data_dir), read_order_line_changes(spark, data_dir))
 
 
@@ -125,6 +135,7 @@ def land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: data lines, lines loaded, lines rejected and blank lines."""
     return landing.landing_rejects_by_file(read_order_line_text(spark, data_dir))
 
 
@@ -144,11 +155,13 @@ def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row health report of the change feed: deliveries, redeliveries, late arrivals, operations."""
     return changes.change_feed_audit(read_order_line_changes(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 # Streaming jobs: each keeps its checkpoint under the job folder, so a rerun resumes.
 def stream_land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land text records as a stream (resumable); return the staging rows committed so far."""
     root = job_location(spark, data_dir, "stream_land_order_lines")
     source = table_stream(spark, data_dir, "order_line_text", TEXT_SCHEMA)
     return land_stream_to_end(source, f"{root}/landed", f"{root}/checkpoint")
@@ -159,11 +172,13 @@ def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each change once, at its first arrival, as the feed streams in."""
     root = job_location(spark, data_dir, "stream_dedup_changes")
     return change_streams.dedup_stream_to_end(_change_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint")
 
 
 def stream_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the stored staging table batch by batch; return its live lines."""
     root = job_location(spark, data_dir, "stream_line_changes")
     store = TableStore(spark, f"{root}/tables")
     return change_streams.merge_stream_to_end(
@@ -172,6 +187,7 @@ def stream_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of changed_at: changes, upserts, deletes and upserted sales, updated per batch."""
     root = job_location(spark, data_dir, "stream_daily_change_totals")
     return change_streams.daily_totals_stream_to_end(
         _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
@@ -179,6 +195,7 @@ def stream_daily_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: changes delayed over 24 hours and the longest delay."""
     root = job_location(spark, data_dir, "stream_late_change_report")
     return change_streams.late_report_stream_to_end(
         _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
@@ -187,228 +204,283 @@ def stream_late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Basic KPIs
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines, lines with a ship date and distinct orders."""
     return basic.line_counts(warehouse(spark, data_dir))
 
 
 def join_fanout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the many-to-many join of fact and staging on order id, from per-order counts."""
     return basic.join_fanout_rows(warehouse(spark, data_dir))
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct orders in the fact."""
     return basic.order_count(warehouse(spark, data_dir))
 
 
 def inflated_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The double-counting mistake: customer sales times staging line count, top 5."""
     return basic.inflated_customer_sales(warehouse(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 customers by revenue (a NULL customer is its own group)."""
     return basic.top_customers_by_sales(warehouse(spark, data_dir))
 
 
 def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 customers by profit, labelled with name and segment."""
     return basic.top_customers_by_profit(warehouse(spark, data_dir))
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders touching each product category."""
     return basic.orders_by_category(warehouse(spark, data_dir))
 
 
 def discount_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sales, profit and margin per discount band."""
     return basic.discount_buckets(warehouse(spark, data_dir))
 
 
 def sales_in_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the West and East regions."""
     return basic.sales_in_regions(warehouse(spark, data_dir))
 
 
 def orders_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders placed in 2017 (inclusive range; prunes year partitions)."""
     return basic.orders_in_period(warehouse(spark, data_dir))
 
 
 def keyword_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue of products whose name contains 'chair', ignoring case."""
     return basic.keyword_sales(warehouse(spark, data_dir))
 
 
 def lines_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per region, lines without a region under UNKNOWN."""
     return basic.lines_by_region(warehouse(spark, data_dir))
 
 
 # Rollups and lookups
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month."""
     return rollups.monthly_sales(warehouse(spark, data_dir))
 
 
 def monthly_sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month of 2017."""
     return rollups.monthly_sales_in_period(warehouse(spark, data_dir))
 
 
 def lines_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines whose product id has a dimension row."""
     return rollups.lines_with_product(warehouse(spark, data_dir))
 
 
 def fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines, without any join."""
     return rollups.fact_row_count(warehouse(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category, summed per product first."""
     return rollups.sales_by_category(warehouse(spark, data_dir))
 
 
 def order_line_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact line of one order (the filter reaches the parquet scan)."""
     return rollups.order_line_lookup(warehouse(spark, data_dir))
 
 
 def customer_sales_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return rollups.customer_sales_top10(warehouse(spark, data_dir))
 
 
 # Subquery, cohort and pairing KPIs
 def above_average_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose profit total is strictly above the mean total."""
     return inter.above_average_customers(warehouse(spark, data_dir))
 
 
 def best_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product tied for the highest profit in its category."""
     return inter.best_product_per_category(warehouse(spark, data_dir))
 
 
 def category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least one Technology purchase, with name and segment."""
     return inter.category_buyers(warehouse(spark, data_dir))
 
 
 def category_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of customers with at least one Technology purchase."""
     return inter.category_buyer_ids(warehouse(spark, data_dir))
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, distinct customers in their first ordering month versus returning ones."""
     return inter.new_vs_returning(warehouse(spark, data_dir))
 
 
 def same_city_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 pairs of customers who ordered in the same city and state."""
     return inter.same_city_customer_pairs(warehouse(spark, data_dir))
 
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 customer names by profit in the Consumer and Corporate segments."""
     return inter.segment_leaders(warehouse(spark, data_dir))
 
 
 # Window KPIs
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and profit with growth against the previous month that has data."""
     return windows.monthly_growth(warehouse(spark, data_dir))
 
 
 def running_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative monthly revenue per region."""
     return windows.running_sales_by_region(warehouse(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names ranked by profit within each category, ties sharing a rank, ranks 1-3."""
     return windows.top_products_per_category(warehouse(spark, data_dir))
 
 
 def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 5 customer names per region by profit."""
     return windows.top_customers_per_region(warehouse(spark, data_dir))
 
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest order: latest date (NULL latest), then greatest order id."""
     return windows.latest_order_per_customer(warehouse(spark, data_dir))
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer line, the days until that customer's next line."""
     return windows.order_gaps(warehouse(spark, data_dir))
 
 
 # Data quality
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging and fact row counts."""
     return quality.dq_row_counts(warehouse(spark, data_dir))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus row ids in staging and in the fact."""
     return quality.dq_duplicate_keys(warehouse(spark, data_dir))
 
 
 def dq_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the fact's required columns."""
     return quality.dq_null_keys(warehouse(spark, data_dir))
 
 
 def dq_missing_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose customer, product, date or place has no dimension row (NULL keys count)."""
     return quality.dq_missing_references(warehouse(spark, data_dir))
 
 
 def dq_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with negative sales or quantity, or a discount outside 0 to 1."""
     return quality.dq_numeric_ranges(warehouse(spark, data_dir))
 
 
 def dq_ship_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines shipped before they were ordered."""
     return quality.dq_ship_before_order(warehouse(spark, data_dir))
 
 
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows, distinct orders, order date range and calendar size in one row."""
     return quality.warehouse_summary(warehouse(spark, data_dir))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data-quality script in one row."""
     return quality.audit_warehouse(warehouse(spark, data_dir))
 
 
 # Extended reports
 def monthly_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue per month and its share of the month."""
     return insights.monthly_category_share(warehouse(spark, data_dir))
 
 
 def ship_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship mode: lines, shipped lines, average days to ship, lines shipped before ordering."""
     return insights.ship_delay_by_mode(warehouse(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by first-order month, active in each later month."""
     return insights.cohort_retention(warehouse(spark, data_dir))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
     return insights.year_over_year_growth(warehouse(spark, data_dir))
 
 
 def monthly_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per month: revenue, profit, orders, customers, new and returning, sales growth."""
     return insights.monthly_kpi_dashboard(warehouse(spark, data_dir))
 
 
 def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: lines, orders, customers, revenue, profit, margin and top customer."""
     return insights.region_scorecard(warehouse(spark, data_dir))
 
 
 def discount_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount-band lines, revenue, profit and margin per category."""
     return insights.discount_margin_by_category(warehouse(spark, data_dir))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: labels, first and last order, orders, lines, revenue, profit, longest gap."""
     return insights.customer_profile(warehouse(spark, data_dir))
 
 
 def approx_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct orders (within 5%)."""
     return insights.approx_order_count(warehouse(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per month."""
     return insights.approx_monthly_customers(warehouse(spark, data_dir))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line revenue per category."""
     return insights.approx_sales_quantiles(warehouse(spark, data_dir))
 
 
 # Model, grouping and whole-script entry points
 def namesake_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that may be one buyer: same name, linked through shared cities."""
     return namesakes.namesake_customer_groups(warehouse(spark, data_dir))
 
 
 def loss_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate a model of loss-making lines; one row of held-out quality."""
     return loss_model.loss_line_model(warehouse(spark, data_dir))
 
 
 def publish_kpi_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store the 25 KPI reports; return stored row counts per report."""
     return publish.publish_kpi_results(warehouse(spark, data_dir), job_location(spark, data_dir, "kpi_results"))
 
 
 def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed, re-clean, rebuild and validate the warehouse; stored row counts."""
     return publish.refresh_from_changes(
         warehouse(spark, data_dir), read_order_line_changes(spark, data_dir), job_location(spark, data_dir, "refresh")
     )
@@ -416,12 +488,15 @@ def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Further retail reports
 def returns_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines, units and revenue per category and month."""
     return extras.returns_by_category_month(warehouse(spark, data_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary values and 1-5 scores per customer."""
     return extras.customer_rfm_segments(warehouse(spark, data_dir))
 
 
 def ship_mode_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and share per ship mode within each region and order year."""
     return extras.ship_mode_mix_by_region(warehouse(spark, data_dir))
