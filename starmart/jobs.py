@@ -3,33 +3,38 @@
 ``data_dir`` is a folder holding the landed tables as
 ``order_lines.parquet``, ``order_line_text.parquet`` and
 ``order_line_changes.parquet``. Reports over the warehouse share one build
-per session and input folder: the cleaned lines, the four dimensions and the
-fact are written once under the session's shared checkpoint folder and read
-back by every report (see ``warehouse``). Jobs that store results write under
-``<checkpoint folder>/starmart/`` as well.
+per input folder: the cleaned lines, the four dimensions and the fact are
+written once under the shared checkpoint folder and read back by every report,
+in this and later applications while input and code are unchanged (see
+``warehouse``). Jobs that store results or stream write under
+``<checkpoint folder>/starmart/<job>-<code digest>-<input digest>/``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import threading
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
 from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
-from starmart.plans.build import materialized_warehouse
+from starmart.plans.build import load_materialized, materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import CHANGE_SCHEMA, PLACE_COLUMNS, TEXT_SCHEMA
 from starmart.session import checkpoint_root
 from starmart.sources import landing
 from starmart.sources.store import TableStore
-from starmart.sources.tables import read_order_line_changes, read_order_line_text, read_order_lines
+from starmart.sources.tables import read_order_line_changes, read_order_line_text, read_order_lines, table_path
 from starmart.streaming import changes as change_streams
 from starmart.streaming.common import table_stream
 from starmart.streaming.landing import land_stream_to_end
@@ -43,25 +48,69 @@ def _location_key(data_dir: str) -> str:
     return data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
 
 
+def input_signature(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the order-line files (paths, sizes, modification times); no row data is read."""
+    files = spark.read.parquet(table_path(data_dir, "order_lines")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")).alias("h"),
+    ).collect()[0]
+    return f"{row['n']}:{row['h']}"
+
+
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse of ``data_dir`` for this session, built and written on first use."""
+    """The warehouse of ``data_dir``: built and written on first use, then reused.
+
+    Within a session the built warehouse is kept in memory. Across sessions a
+    commit record under the job folder names the last build and the input
+    signature it was made from; a new session reuses it while the input files
+    are unchanged and rebuilds otherwise.
+    """
     key = (spark.sparkContext.applicationId, _location_key(data_dir))
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:
-            wh = materialized_warehouse(read_order_lines(spark, data_dir))
+            wh = _stored_or_new_warehouse(spark, data_dir)
             _BUILT[key] = wh
         return wh
 
 
-# Bumped whenever stored tables or streaming state change shape, so old folders are never reused.
-STORE_LAYOUT = "v4"
+def _stored_or_new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    staging = read_order_lines(spark, data_dir)
+    signature = input_signature(spark, data_dir)
+    builds = TableStore(spark, job_location(spark, data_dir, "warehouse_build"))
+    last = builds.current("build")
+    if last is not None and last["version"] == signature:
+        try:
+            return load_materialized(staging, last["path"])
+        except AnalysisException:
+            pass  # the build's files are gone; build again
+    root = f"{builds.root}/build-{uuid.uuid4().hex}"
+    wh = materialized_warehouse(staging, root)
+    builds.commit("build", {"path": root, "version": signature})
+    return wh
+
+
+def _code_digest() -> str:
+    """Digest of this package's source: stored outputs, builds and stream state made by
+    other code are never reused, so a changed job starts from its inputs again."""
+    package = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        h.update(str(path.relative_to(package)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
+CODE_DIGEST = _code_digest()
 
 
 def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for the stored outputs of ``job`` over ``data_dir``."""
     digest = hashlib.sha1(_location_key(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/starmart/{job}-{STORE_LAYOUT}-{digest}"
+    return f"{checkpoint_root(spark)}/starmart/{job}-{CODE_DIGEST}-{digest}"
 
 
 # Cleaning, dimensions, fact and the stored warehouse

@@ -23,7 +23,8 @@ from starmart.plans.constraints import validate
 from starmart.plans.warehouse import (
     Warehouse, dim_customer, dim_date, dim_geo, dim_product, fact_sales,
 )
-from starmart.schema import FACT_COLUMNS, WAREHOUSE_TABLES
+from starmart.schema import FACT_COLUMNS, STAGING_COLUMNS, WAREHOUSE_TABLES
+from starmart.session import scratch_path
 from starmart.sources.store import TableStore, materialize
 
 LAYOUT_COLUMN = "order_year"
@@ -54,35 +55,52 @@ def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
-def materialized_warehouse(staging: DataFrame) -> Warehouse:
-    """Clean, build and write every table once to the shared scratch folder.
+MATERIALIZED_TABLES = ["cleaned", "dim_customer", "dim_product", "dim_geo", "dim_date", "fact_layout"]
+
+
+def materialized_warehouse(staging: DataFrame, root: str | None = None) -> Warehouse:
+    """Clean, build and write every table once under ``root`` (a fresh scratch folder by default).
 
     Later reports read the written tables, so the staging scan, the cleaning
     shuffles and the place join run once per input rather than once per report.
     """
-    cleaned = materialize(clean_order_lines(staging), "clean_order_lines")
+    root = root or scratch_path(staging.sparkSession, "warehouse")
+    cleaned = _write(clean_order_lines(staging), f"{root}/cleaned")
     kept = kept_lines(cleaned)
-    customers = materialize(dim_customer(kept), "dim_customer")
-    products = materialize(dim_product(kept), "dim_product")
-    geo = materialize(dim_geo(kept), "dim_geo")
-    calendar = materialize(dim_date(kept), "dim_date")
-    counts = {"dim_geo": geo.count(), "dim_date": calendar.count()}
-    layout = materialize(
-        fact_layout_plan(fact_sales(kept, geo, counts["dim_geo"])), "fact_sales", partition_by=[LAYOUT_COLUMN]
-    )
-    wh = Warehouse(
+    _write(dim_customer(kept), f"{root}/dim_customer")
+    _write(dim_product(kept), f"{root}/dim_product")
+    geo = _write(dim_geo(kept), f"{root}/dim_geo")
+    _write(dim_date(kept), f"{root}/dim_date")
+    _write(fact_layout_plan(fact_sales(kept, geo, geo.count())), f"{root}/fact_layout", partition_by=[LAYOUT_COLUMN])
+    return load_materialized(staging, root)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def load_materialized(staging: DataFrame, root: str) -> Warehouse:
+    """The warehouse that ``materialized_warehouse`` wrote under ``root``."""
+    spark = staging.sparkSession
+    t = {name: spark.read.parquet(f"{root}/{name}") for name in MATERIALIZED_TABLES}
+    layout = t["fact_layout"]
+    cleaned = t["cleaned"].select(*STAGING_COLUMNS, "status")
+    return Warehouse(
         staging=staging,
-        kept=kept,
-        dim_customer=customers,
-        dim_product=products,
-        dim_geo=geo,
-        dim_date=calendar,
+        kept=kept_lines(cleaned),
+        dim_customer=t["dim_customer"],
+        dim_product=t["dim_product"],
+        dim_geo=t["dim_geo"],
+        dim_date=t["dim_date"],
         fact=layout.select(*FACT_COLUMNS),
-        counts=counts,
+        counts={"dim_geo": t["dim_geo"].count(), "dim_date": t["dim_date"].count()},
         fact_layout=layout,
         cleaned=cleaned,
     )
-    return wh
 
 
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:

@@ -38,9 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session names none: a machine-local folder would not
     survive the loss of the executor that wrote it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself, not the per-application folder Spark creates inside
+    # it, so job outputs and stream checkpoints are found again by later applications.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
