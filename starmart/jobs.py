@@ -60,28 +60,28 @@ def input_signature(spark: SparkSession, data_dir: str) -> str:
     return f"{row['n']}:{row['h']}"
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
     """The warehouse of ``data_dir``: built and written on first use, then reused.
 
     Within a session the built warehouse is kept in memory. Across sessions a
     commit record under the job folder names the last build and the input
     signature it was made from; a new session reuses it while the input files
-    are unchanged and rebuilds otherwise.
+    are unchanged and rebuilds otherwise. ``rebuild=True`` always builds anew.
     """
     key = (spark.sparkContext.applicationId, _location_key(data_dir))
     with _LOCK:
-        wh = _BUILT.get(key)
+        wh = None if rebuild else _BUILT.get(key)
         if wh is None:
-            wh = _stored_or_new_warehouse(spark, data_dir)
+            wh = _stored_or_new_warehouse(spark, data_dir, rebuild)
             _BUILT[key] = wh
         return wh
 
 
-def _stored_or_new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _stored_or_new_warehouse(spark: SparkSession, data_dir: str, rebuild: bool) -> Warehouse:
     staging = read_order_lines(spark, data_dir)
     signature = input_signature(spark, data_dir)
     builds = TableStore(spark, job_location(spark, data_dir, "warehouse_build"))
-    last = builds.current("build")
+    last = None if rebuild else builds.current("build")
     if last is not None and last["version"] == signature:
         try:
             return load_materialized(staging, last["path"])
