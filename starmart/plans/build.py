@@ -45,14 +45,15 @@ def fact_layout_plan(fact: DataFrame, num_partitions: int | None = None) -> Data
     return laid.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with the fact in its lookup layout; return the 12 columns read back."""
-    spark = fact.sparkSession
-    writer = fact_layout_plan(fact).write.mode("overwrite").partitionBy(LAYOUT_COLUMN)
-    for key, value in FACT_WRITE_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.parquet(path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+def write_fact_layout(fact: DataFrame, location: str, name: str = "fact_sales") -> DataFrame:
+    """Store the fact in its lookup layout as the current version of ``name`` under
+    ``location`` (a rerun stages a new version and makes it current; nothing is
+    deleted); return the 12 columns read back."""
+    store = TableStore(fact.sparkSession, location)
+    stored = store.replace(
+        name, fact_layout_plan(fact), partition_by=[LAYOUT_COLUMN], options=FACT_WRITE_OPTIONS
+    )
+    return stored.select(*FACT_COLUMNS)
 
 
 MATERIALIZED_TABLES = ["cleaned", "dim_customer", "dim_product", "dim_geo", "dim_date", "fact_layout"]
@@ -76,7 +77,7 @@ def materialized_warehouse(staging: DataFrame, root: str | None = None) -> Wareh
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

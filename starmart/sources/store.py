@@ -81,11 +81,15 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, version: str | None = None,
               partition_by: list[str] | None = None, sort_within: list[str] | None = None,
               options: Mapping[str, str] | None = None) -> dict:
-        """Write a new, not yet current, version of ``name`` and describe it."""
-        version = version or uuid.uuid4().hex
+        """Write a new, not yet current, version of ``name`` and describe it.
+
+        Every attempt writes a folder of its own, so nothing is ever overwritten;
+        a folder left by a failed attempt is simply never committed.
+        """
+        version = f"{version}-{uuid.uuid4().hex}" if version else uuid.uuid4().hex
         path = f"{self.root}/{name}/v-{version}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         if partition_by:

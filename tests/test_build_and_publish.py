@@ -37,7 +37,12 @@ def test_fact_layout_round_trip(spark, sf001, scratch):
     fact = jobs.warehouse(spark, sf001).fact
     stored = build.write_fact_layout(fact, f"{scratch}/layout")
     assert not oracle.diff(stored.collect(), fact.collect())
-    ranged = spark.read.parquet(f"{scratch}/layout").where("order_date BETWEEN '2019-03-01' AND '2019-05-31'")
+    store = TableStore(spark, f"{scratch}/layout")
+    first = store.current("fact_sales")
+    again = build.write_fact_layout(fact, f"{scratch}/layout")  # a rerun replaces the current version
+    assert store.current("fact_sales")["path"] != first["path"]
+    assert not oracle.diff(again.collect(), fact.collect())
+    ranged = store.read("fact_sales").where("order_date BETWEEN '2019-03-01' AND '2019-05-31'")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
     expected = fact.where("order_date BETWEEN '2019-03-01' AND '2019-05-31'")
