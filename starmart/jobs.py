@@ -22,11 +22,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
+from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
-from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
-from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
 from starmart.plans.build import load_materialized, materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
 from starmart.plans.warehouse import Warehouse
@@ -115,7 +115,7 @@ def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
 
 # Cleaning, dimensions, fact and the stored warehouse
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct staging rows with their status; kept and quarantined rows are stored apart."""
+    """Distinct staging rows with their status, stored partitioned by status (kept = clean staging)."""
     cleaned = warehouse(spark, data_dir).cleaned
     store = TableStore(spark, job_location(spark, data_dir, "clean_order_lines"))
     # One write partitioned by status: status=kept is the clean staging table, the rest the quarantine.
