@@ -28,8 +28,9 @@ from starmart.functions.dates import calendar_parts
 from starmart.operators.numbering import dense_number
 from starmart.schema import FACT_COLUMNS, PLACE_COLUMNS
 
-# Largest dimension (in rows) that joins may broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension (in rows) that joins may broadcast: place and calendar rows are
+# under 100 bytes, so this keeps a broadcast table near 20 MB.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def dim_customer(kept: DataFrame) -> DataFrame:
