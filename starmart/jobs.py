@@ -549,3 +549,8 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_mode_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and share per ship mode within each region and order year."""
     return extras.ship_mode_mix_by_region(warehouse(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-order cohort and month since: revenue, running revenue and running revenue per customer."""
+    return extras.customer_lifetime_value(warehouse(spark, data_dir))
