@@ -116,10 +116,12 @@ def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
 # Cleaning, dimensions, fact and the stored warehouse
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct staging rows with their status, stored partitioned by status (kept = clean staging)."""
-    cleaned = warehouse(spark, data_dir).cleaned
+    wh = warehouse(spark, data_dir)
     store = TableStore(spark, job_location(spark, data_dir, "clean_order_lines"))
-    # One write partitioned by status: status=kept is the clean staging table, the rest the quarantine.
-    return store.replace("cleaned", cleaned, partition_by=["status"]).select(*cleaned.columns)
+    # The build wrote the rows partitioned by status (status=kept is the clean staging table,
+    # the rest the quarantine); committing that folder stores it without copying.
+    store.commit("cleaned", {"path": f"{wh.location}/cleaned", "version": "build"})
+    return store.read("cleaned").select(*wh.cleaned.columns)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +198,10 @@ def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     so rerunning with the same changes rewrites the same rows.
     """
     store = TableStore(spark, job_location(spark, data_dir, "apply_line_changes"))
-    if not store.exists("clean_staging"):
-        store.replace("clean_staging", base_rows(warehouse(spark, data_dir).kept))
-    current = store.read("clean_staging")
+    if store.exists("clean_staging"):
+        current = store.read("clean_staging")
+    else:
+        current = base_rows(warehouse(spark, data_dir).kept)
     merged = merge_into(current, change_rows(read_order_line_changes(spark, data_dir)))
     return live_lines(store.replace("clean_staging", merged))
 

@@ -66,8 +66,10 @@ def materialized_warehouse(staging: DataFrame, root: str | None = None) -> Wareh
     shuffles and the place join run once per input rather than once per report.
     """
     root = root or scratch_path(staging.sparkSession, "warehouse")
-    cleaned = _write(clean_order_lines(staging), f"{root}/cleaned")
-    kept = kept_lines(cleaned)
+    # Partitioned by status: status=kept is the clean staging table, the rest the quarantine,
+    # and the dimensions below read only the kept partition.
+    _write(clean_order_lines(staging), f"{root}/cleaned", partition_by=["status"])
+    kept = kept_lines(staging.sparkSession.read.parquet(f"{root}/cleaned"))
     _write(dim_customer(kept), f"{root}/dim_customer")
     _write(dim_product(kept), f"{root}/dim_product")
     geo = _write(dim_geo(kept), f"{root}/dim_geo")
@@ -101,6 +103,7 @@ def load_materialized(staging: DataFrame, root: str) -> Warehouse:
         counts={"dim_geo": t["dim_geo"].count(), "dim_date": t["dim_date"].count()},
         fact_layout=layout,
         cleaned=cleaned,
+        location=root,
     )
 
 

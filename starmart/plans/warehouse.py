@@ -112,6 +112,7 @@ class Warehouse:
     counts: dict = field(default_factory=dict)
     fact_layout: DataFrame | None = None  # fact with its order_year layout column, when stored so
     cleaned: DataFrame | None = None  # distinct staging rows with their cleaning status, when kept
+    location: str | None = None  # folder the tables were written to, when written
 
     def geo(self) -> DataFrame:
         """dim_geo, broadcast when its checked row count allows."""
