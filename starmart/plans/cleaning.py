@@ -52,9 +52,13 @@ def clean_order_lines(stg: DataFrame) -> DataFrame:
     )
     marked = distinct.join(twins, "row_id", "left").withColumn("_early", early).drop("_twin")
 
+    # Customer conflicts among rows not yet marked, read from the staging rows themselves:
+    # repeats do not change a min or max, so this needs neither the distinct rows nor a
+    # second shuffle of whole rows.
     pair = F.struct("customer_name", "segment")
     conflict_ids = (
-        marked.where(F.col("_early").isNull() & F.col("customer_id").isNotNull())
+        stg.where(F.col("row_id").isNotNull() & F.col("customer_id").isNotNull())
+        .join(twins.select("row_id"), "row_id", "left_anti")
         .groupBy("customer_id")
         .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
