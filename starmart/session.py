@@ -22,9 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "starmart", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings plus ``conf``."""
-    builder = SparkSession.builder.appName(app_name)
+def build_session(master: str | None = None, app_name: str = "starmart", ui: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings plus ``conf``.
+
+    ``conf`` keys use double underscores for dots (``spark__sql__shuffle__partitions``).
+    The web UI stays off unless ``ui=True``.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "true" if ui else "false")
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
