@@ -11,11 +11,13 @@ into pairs:
 
 1. Documents with equal sets become one class and go on as its smallest id.
 2. In each group all classes are compared with two of them only. The sketches estimate the
-   similarity first, corrected for registers that agree by chance; what may reach the
-   threshold is confirmed on the whole sets. Links join classes into components.
-3. Groups that still hold several components are gone through in blocks of bounded size:
-   classes of different components are compared by their sketches, and whatever may reach
-   the threshold is confirmed on the whole sets as well.
+   similarity, corrected for registers that agree by chance. For each class the three most
+   alike that may reach the threshold are confirmed on the whole sets. Links join classes
+   into components.
+3. Groups that still hold several components are gone through in blocks of bounded size.
+   All pairs of different components whose sketches allow the threshold are confirmed on
+   the whole sets inside the block, each pair in the first band that it shares. A link joins
+   its components at once, so a block gives fewer links than it has classes.
 
 So every pair that shares a band is either in one component or has been compared.
 """
@@ -108,30 +110,39 @@ def sketches(text: Column, length: int) -> Column:
     return of_text(text)
 
 
-def likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sketches allow ``similarity``."""
+def likely(pairs: DataFrame, classes: DataFrame, similarity: float, most: int = 3) -> DataFrame:
+    """For each a of ``pairs`` (a, b): the ``most`` alike b whose sketches allow ``similarity``."""
     sides = [classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
     least = least_estimate(similarity)
 
-    @arrow_udf("boolean")
-    def near(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+    @arrow_udf("double")
+    def estimate(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
         one, two = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS) for x in (a, b))
         sizes = [np.asarray(x, dtype=np.float64) for x in (n_a, n_b)]
-        return pa.array(estimated_similarity((one == two).mean(axis=1), *sizes) >= least)
+        return pa.array(estimated_similarity((one == two).mean(axis=1), *sizes))
 
     both = pairs.join(sides[0], "a").join(sides[1], "b")
     both = both.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-    return both.where(near("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b")
+    near = both.select("a", "b", estimate("sketch_a", "sketch_b", "n_a", "n_b").alias("s")).where(F.col("s") >= least)
+    # A class has a partner or two in each band, so this list is short.
+    best = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("s", "b")), asc=False), 1, most).alias("best"))
+    return best.select("a", F.explode("best.b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets overlap by ``percent`` of their union or more."""
+def whole_sets(texts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """(id, shingles) of the texts (id, text) with these ids."""
 
     @arrow_udf("binary")
     def whole_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([shingles.tobytes() for shingles in shingle_sets(batch, length)], pa.binary())
 
+    return materialize(texts.join(ids, "id").select("id", whole_set("text").alias("shingles")), "shingle_sets")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets overlap by ``percent`` of their union or more."""
+
     @arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -143,7 +154,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
 
     pairs = materialize(pairs.distinct(), "likely_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(texts.join(wanted, "id").select("id", whole_set("text").alias("shingles")), "shingle_sets")
+    sets = whole_sets(texts, wanted, length)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return materialize(both.where(linked("set_a", "set_b")).select("a", "b").distinct(), "links")
 
@@ -168,56 +179,112 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def across(group: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Pairs of a block of classes in different components whose sketches allow ``similarity``."""
-    ids, component, size, sketch, side = group
-    out, least = [], least_estimate(similarity)
-    for k in range(len(ids) - 1):
-        rest = slice(k + 1, None)
-        may = (component[rest] != component[k]) & (np.minimum(size[rest], size[k]) >= similarity * np.maximum(size[rest], size[k]))
-        may &= (side[rest] != side[k]) | (side[k] == 2)  # 2: both sides are the same block
+def common_shingles(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values of the sorted set ``one`` each of ``others`` holds."""
+    values = np.concatenate(others)
+    hit = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    sums = np.concatenate([[0], np.cumsum(hit)])
+    edges = np.cumsum([0, *map(len, others)])
+    return np.diff(sums[edges])
+
+
+class Block:
+    """Classes of one group, or two parts of it, that are compared with each other."""
+
+    def __init__(self, table: pa.Table, percent: int):
+        self.ids, self.component, self.size, self.side, self.band = (
+            table[c].to_numpy().copy() for c in ("id", "component", "n", "side", "number"))
+        self.sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+        self.percent = percent
+
+    def partners(self, k: int) -> np.ndarray:
+        """Later classes in other components that may be similar to class ``k`` and share no earlier band."""
+        rest, similarity = slice(k + 1, None), self.percent / 100
+        may = self.component[rest] != self.component[k]
+        may &= np.minimum(self.size[rest], self.size[k]) >= similarity * np.maximum(self.size[rest], self.size[k])
+        may &= (self.side[rest] != self.side[k]) | (self.side[k] == 2)  # 2: both sides are the same part
         at = np.flatnonzero(may) + k + 1
-        if len(at):
-            agreeing = (sketch[at] == sketch[k]).mean(axis=1)
-            near = at[estimated_similarity(agreeing, size[at], size[k]) >= least]
-            out.append(np.column_stack([np.full(len(near), ids[k]), ids[near]]))
-    return np.concatenate(out) if out else np.zeros((0, 2), dtype=np.int64)
+        if not len(at):
+            return at
+        agree = self.sketch[at] == self.sketch[k]
+        near = estimated_similarity(agree.mean(axis=1), self.size[at].astype(float), float(self.size[k])) >= least_estimate(similarity)
+        first = agree.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+        return at[near & (first == self.band[k])]
+
+    def likely(self) -> np.ndarray:
+        """Positions of the classes that have such a partner."""
+        found = np.zeros(len(self.ids), dtype=bool)
+        for k in range(len(self.ids) - 1):
+            if len(at := self.partners(k)):
+                found[k] = found[at] = True
+        return np.flatnonzero(found)
+
+    def links(self, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
+        """Confirmed pairs that join the components of the block, as few as do it."""
+        out = []
+        for k in range(len(self.ids) - 1):
+            if not len(at := self.partners(k)):
+                continue
+            common = common_shingles(shingles[k], [shingles[j] for j in at])
+            for j in at[100 * common >= self.percent * (self.size[at] + self.size[k] - common)]:
+                if self.component[j] != self.component[k]:
+                    out.append((int(self.ids[k]), int(self.ids[j])))
+                    self.component[self.component == self.component[j]] = self.component[k]
+        return out
+
+
+BLOCK_KEY = ["band", "low", "high"]
 
 
-def remaining_pairs(groups: DataFrame, classes: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs (a, b) of different components in groups (band, id) that hold more than one."""
+def by_block(rows: DataFrame, work, schema: str) -> DataFrame:
+    """``work`` on the rows of each block in turn, streamed from sorted partitions; it returns a table or None."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None  # the last block may go on in the next batch
+        for batch in _with_end(batches):
+            table = left if batch is None else batch if left is None else pa.concat_tables([left, batch])
+            if table is None:
+                return
+            keys = np.column_stack([table[c].to_numpy() for c in BLOCK_KEY])
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            edges = edges if batch is None else edges[:-1]
+            found = [out for a, b in zip(edges, edges[1:]) if b - a > 1 and (out := work(table.slice(a, b - a))) is not None]
+            if found:
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
+            left = table.slice(edges[-1])
+
+    return rows.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(run, schema)
+
+
+def remaining_links(groups: DataFrame, classes: DataFrame, labels: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share a group of ``groups`` (band, number, id)."""
     named = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = named.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members"))
-    # Groups of three and fewer have had each of their pairs compared.
-    split = split.where((F.col("least") < F.col("most")) & (F.col("members") > 3)).select("band", "members")
+    split = split.where(F.col("least") < F.col("most")).select("band", "members")
     rows = named.join(split, "band").join(classes.select("id", "n", "sketch"), "id")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rows = rows.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))}).select(
+    parts = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    rows = rows.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), parts - 1))}).select(
         "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-        "id", "component", "n", "sketch")
-    key = ["band", "low", "high"]
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        "number", "id", "component", "n", "sketch")
+
+    def with_partner(table: pa.Table) -> pa.Table:
+        return table.take(Block(table, percent).likely())
+
+    def confirm(table: pa.Table) -> pa.Table | None:
+        shingles = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
+        found = Block(table, percent).links(shingles)
+        return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}) if found else None
+
+    likely_rows = materialize(by_block(rows, with_partner, ddl(rows)), "block_members")
+    sets = whole_sets(texts, likely_rows.select("id").distinct(), length)
+    return materialize(by_block(likely_rows.join(sets, "id"), confirm, "a long, b long").distinct(), "links")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = None  # the last group may go on in the next batch
-        for batch in _with_end(batches):
-            table = left if batch is None else batch if left is None else pa.concat_tables([left, batch])
-            if table is None:
-                return
-            keys = np.column_stack([table[c].to_numpy() for c in key])
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
-            done = edges if batch is None else edges[:-1]
-            ids, component, size, side = (table[c].to_numpy() for c in ("id", "component", "n", "side"))
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-            found = [across([x[a:b] for x in (ids, component, size.astype(float), sketch, side)], similarity) for a, b in zip(done, done[1:])]
-            if found and len(pairs := np.concatenate(found)):
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema)
-            left = table.slice(done[-1])
 
-    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
+def ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | None]:
@@ -243,17 +310,16 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     sets = measured.where((F.col("n") > 0) & F.col("id").isNotNull())
     classes = materialize(sets.groupBy("d1", "d2").agg(F.min(F.struct("id", "n", "sketch", "bands")).alias("first")).select(
         "d1", "d2", "first.*"), "classes")
-    bands = classes.select("id", F.explode("bands").alias("band")).distinct()
-    order = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("id"))
-    centres = bands.groupBy("band").agg(F.min(order)["id"].alias("low"), F.max(order)["id"].alias("high"), F.count(F.lit(1)).alias("members"))
+    bands = classes.select("id", F.posexplode("bands").alias("number", "band")).distinct()
+    # One centre is the same in most groups of a cluster, the other one changes from band to band.
+    order = F.struct(F.xxhash64("band", "id").alias("h"), F.col("id").alias("id"))
+    centres = bands.groupBy("band").agg(F.min("id").alias("low"), F.min(order)["id"].alias("high"), F.count(F.lit(1)).alias("members"))
     centres = centres.where(F.col("members") > 1)
     groups = materialize(bands.join(centres, "band"), "band_groups")
-    stars = groups.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(F.col("a") != F.col("b"))
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stars = groups.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(F.col("a") != F.col("b")).distinct()
     links = confirmed(likely(stars, classes, similarity), texts, shingle_words, percent)
     labels = components(links)
-    more = remaining_pairs(groups.select("band", "id"), classes, labels, similarity)
-    more = confirmed(more, texts, shingle_words, percent)
+    more = remaining_links(groups.select("band", "number", "id"), classes, labels, texts, shingle_words, percent)
     if not more.isEmpty():
         labels = components(links.union(more))
     same = classes.select(F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("id").alias("_class"))
