@@ -60,10 +60,10 @@ def sketch_cells(text: Column, window: int, cells: int) -> Column:
 
 
 def windows_in(text: Column, marked: Column, window: int, cells: int) -> Column:
-    """The windows of a text whose cell is ``marked``: 128 bits of hash and the word that they start at."""
-    fields = [("h1", pa.int64()), ("h2", pa.int64()), ("at", pa.int32())]
+    """The windows of a text whose cell is ``marked``: 96 bits of hash and the word that they start at."""
+    fields = [("h1", pa.int64()), ("h2", pa.int32()), ("at", pa.int32())]
 
-    @arrow_udf("array<struct<h1: long, h2: long, at: int>>")
+    @arrow_udf("array<struct<h1: long, h2: int, at: int>>")
     def of_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, marks in batches:
             parts = []
@@ -78,26 +78,31 @@ def windows_in(text: Column, marked: Column, window: int, cells: int) -> Column:
                 first, second = (runs(words.hashes, window, seed)[at_word] if len(at_word) else np.zeros(0, np.uint64) for seed in (1, 2))
                 begin = np.repeat(words.first[:-1], np.diff(sizes))
                 rows = pa.StructArray.from_arrays(
-                    [signed(first), signed(second), pa.array((at_word - begin).astype(np.int32))], fields=[pa.field(*f) for f in fields])
+                    [signed(first), pa.array(second.astype(np.uint32).view(np.int32)), pa.array((at_word - begin).astype(np.int32))], fields=[pa.field(*f) for f in fields])
                 parts.append(pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), rows))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(fields)))
 
     return of_text(text, marked)
 
 
-def without_windows(text: Column, starts: Column, window: int) -> Column:
-    """(n_words, n_removed, text): the words outside all windows that begin at ``starts``, one space between."""
+def without_windows(text: Column, starts: Column, copy: Column, window: int) -> Column:
+    """(n_words, n_removed, text): the words outside all windows that begin at ``starts``, one space between.
+
+    A ``copy`` of another text has no such words.
+    """
     fields = ("n_words", "n_removed", "text")
     kind = pa.struct(list(zip(fields, (pa.int64(), pa.int64(), pa.string()))))
 
     @arrow_udf("n_words long, n_removed long, text string")
-    def removed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, places in batches:
+    def removed(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, places, copies in batches:
             out = []
-            for text, at in zip(texts, places):
+            for text, at, whole in zip(texts, places, copies):
                 words = (text.as_py() or "").encode().split()  # ASCII white space, as bytes split
                 total = len(words)
-                if at.is_valid and len(at.values):
+                if whole.as_py():
+                    words = []
+                elif at.is_valid and len(at.values):
                     change = np.zeros(total + 1, dtype=np.int64)
                     np.add.at(change, at.values.to_numpy(), 1)
                     np.add.at(change, at.values.to_numpy() + window, -1)
@@ -105,7 +110,7 @@ def without_windows(text: Column, starts: Column, window: int) -> Column:
                 out.append((total, total - len(words), b" ".join(words).decode()))
             yield pa.array([dict(zip(fields, row)) for row in out], kind)
 
-    return removed(text, starts)
+    return removed(text, starts, copy)
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", window: int = 50,
@@ -117,19 +122,28 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     have no words and become empty. Documents without an id keep their words and are not
     looked at for others; rows that share an id don't take words from each other.
     """
-    version = F.xxhash64(text_col)  # tells rows apart that share an id
-    key = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
-    counted = materialize(key.select("id", "version", sketch_cells(F.col("text"), window, cells).alias("cells")), "window_cells")
-    filled = counted.select("id", "version", F.explode("cells").alias("cell"))
+    docs = docs.withColumns({"_id": F.col(id_col), "_text": F.xxhash64(text_col)})
+    key = docs.where(F.col("_id").isNotNull()).select(
+        F.col("_id").alias("id"), F.col("_text").alias("version"), F.xxhash64(F.lit(7), text_col).alias("check"), F.col(text_col).alias("text"))
+    counted = materialize(key.select("id", "version", "check", sketch_cells(F.col("text"), window, cells).alias("cells")), "window_cells")
+    # Of equal texts only the one with the smallest id can take words from others; it takes all of theirs.
+    texts = counted.where(F.size("cells") > 0).groupBy("version", "check").agg(F.min("id").alias("original"))
+    known = counted.where(F.size("cells") > 0).join(texts, ["version", "check"])
+    copies = known.where(F.col("id") > F.col("original")).select("id", "version")
+    filled = known.where(F.col("id") == F.col("original")).select("id", "version", F.explode("cells").alias("cell"))
     full = filled.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("cell")
     marked = filled.join(full, "cell").groupBy("id", "version").agg(F.collect_set("cell").alias("marked"))
-    suspects = key.join(marked, ["id", "version"])
+    suspects = key.select("id", "version", "text").join(marked, ["id", "version"])
     found = suspects.select("id", "version", F.explode(windows_in(F.col("text"), F.col("marked"), window, cells)).alias("w"))
     found = materialize(found.select("id", "version", "w.*"), "windows")
     first = found.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     later = found.join(first.where(F.col("first") < F.col("last")), ["h1", "h2"]).where(F.col("id") > F.col("first"))
-    starts = later.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set("at").alias("_starts"))
-    joined = docs.withColumn("_key", version).join(starts, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_version")), "left")
-    done = joined.withColumn("_left", without_windows(F.col(text_col), F.col("_starts"), window))
-    columns = [F.col("_left.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
+    starts = later.groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
+    starts = starts.withColumn("copy", F.lit(False)).unionByName(copies.distinct().withColumns({
+        "starts": F.array().cast("array<int>"), "copy": F.lit(True)}))
+    joined = docs.join(starts.toDF("_of", "_version", "_starts", "_copy"),
+                       (F.col("_id") == F.col("_of")) & (F.col("_text") == F.col("_version")), "left")
+    done = joined.withColumn("_left", without_windows(F.col(text_col), F.col("_starts"), F.coalesce("_copy", F.lit(False)), window))
+    added = ("_id", "_text", "n_words", "n_removed")
+    columns = [F.col("_left.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c not in added]
     return done.select(*columns, "_left.n_words", "_left.n_removed")
