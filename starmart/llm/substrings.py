@@ -131,13 +131,15 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     known = counted.where(F.size("cells") > 0).join(texts, ["version", "check"])
     copies = known.where(F.col("id") > F.col("original")).select("id", "version")
     filled = known.where(F.col("id") == F.col("original")).select("id", "version", F.explode("cells").alias("cell"))
-    full = filled.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("cell")
+    # Written first: a join splits a cell or window of very many documents only if no aggregation runs in its stage.
+    full = materialize(filled.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("cell"), "full_cells")
     marked = filled.join(full, "cell").groupBy("id", "version").agg(F.collect_set("cell").alias("marked"))
     suspects = key.select("id", "version", "text").join(marked, ["id", "version"])
     found = suspects.select("id", "version", F.explode(windows_in(F.col("text"), F.col("marked"), window, cells)).alias("w"))
     found = materialize(found.select("id", "version", "w.*"), "windows")
     first = found.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    later = found.join(first.where(F.col("first") < F.col("last")), ["h1", "h2"]).where(F.col("id") > F.col("first"))
+    first = materialize(first.where(F.col("first") < F.col("last")).select("h1", "h2", "first"), "repeated_windows")
+    later = found.join(first, ["h1", "h2"]).where(F.col("id") > F.col("first"))
     starts = later.groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
     starts = starts.withColumn("copy", F.lit(False)).unionByName(copies.distinct().withColumns({
         "starts": F.array().cast("array<int>"), "copy": F.lit(True)}))
