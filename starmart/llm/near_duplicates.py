@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.arrow_text import Words, mix, runs, separators, signed, slices
+from starmart.session import scratch_path
 from starmart.sources.store import materialize
 
 SPACE = separators()
@@ -129,6 +131,18 @@ def likely(pairs: DataFrame, classes: DataFrame, similarity: float, most: int =
     return best.select("a", F.explode("best.b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def by_id(texts: DataFrame) -> str:
+    """Write the texts that have an id as a table in buckets of ids, and return its name.
+
+    Whole sets are looked up twice; from buckets, each time only the ids looked for are shuffled.
+    """
+    spark = texts.sparkSession
+    name, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.where(F.col("id").isNotNull()).repartition(buckets, "id")
+    dealt.write.bucketBy(buckets, "id").option("path", scratch_path(spark, name)).saveAsTable(name)
+    return name
+
+
 def whole_sets(texts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
     """(id, shingles) of the texts (id, text) with these ids."""
 
@@ -305,6 +319,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     and are kept. Rows that share an id are judged each by its own text.
     """
     similarity = percent / 100
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     measured = materialize(texts.withColumn("s", sketches(F.col("text"), shingle_words)).select("id", "s.*"), "sketches")
     sets = measured.where((F.col("n") > 0) & F.col("id").isNotNull())
@@ -317,9 +332,11 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     centres = centres.where(F.col("members") > 1)
     groups = materialize(bands.join(centres, "band"), "band_groups")
     stars = groups.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(F.col("a") != F.col("b")).distinct()
-    links = confirmed(likely(stars, classes, similarity), texts, shingle_words, percent)
+    table = by_id(texts)
+    links = confirmed(likely(stars, classes, similarity), spark.table(table), shingle_words, percent)
     labels = components(links)
-    more = remaining_links(groups.select("band", "number", "id"), classes, labels, texts, shingle_words, percent)
+    more = remaining_links(groups.select("band", "number", "id"), classes, labels, spark.table(table), shingle_words, percent)
+    spark.sql(f"DROP TABLE `{table}`")  # the name alone; its files stay with the other scratch tables
     if not more.isEmpty():
         labels = components(links.union(more))
     same = classes.select(F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("id").alias("_class"))
