@@ -8,7 +8,7 @@ under the loss: its size grows with the turns and not with their square, also wh
 conversation holds a large share of all turns. ``example_texts`` writes examples out.
 
 A segment is ``### role: text</turn>`` and a line break. In roles and texts a backslash
-stands before each backslash, ``#``, ``<`` and ``:``, so no text can hold a mark of the
+stands after each backslash, ``#``, ``<`` and ``:``, so no text can hold a mark of the
 template, and ``unescaped`` gives the text back exactly.
 """
 
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from starmart.sources.store import materialize
 
 OPEN, COLON, CLOSE = "### ", ": ", "</turn>\n"
-SEGMENT = r"(?s)^### ((?:[^\\:]|\\.)*+): (.*)</turn>\n$"
+SEGMENT = r"(?s)^### ((?:[^:]|:\\)*+): (.*)</turn>\n$"
 
 
 def escaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"([\\#<:])", r"\\$1")
+    return F.regexp_replace(text, r"([\\#<:])", r"$1\\")
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.regexp_replace(text, r"([\\#<:])\\", "$1")
 
 
 def format_turns(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
