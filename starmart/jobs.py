@@ -29,6 +29,7 @@ from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
 from starmart.plans.build import load_materialized, materialized_warehouse
 from starmart.plans.constraints import unique_key_violations as unique_violations
+from starmart.plans.constraints import validate
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import CHANGE_SCHEMA, PLACE_COLUMNS, TEXT_SCHEMA
 from starmart.session import checkpoint_root
@@ -40,7 +41,7 @@ from starmart.streaming.common import table_stream
 from starmart.streaming.landing import land_stream_to_end
 
 _LOCK = threading.Lock()
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 
 
 def _location_key(data_dir: str) -> str:
@@ -48,38 +49,35 @@ def _location_key(data_dir: str) -> str:
     return data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
 
 
-def input_signature(spark: SparkSession, data_dir: str) -> str:
-    """Fingerprint of the order-line files (paths, sizes, modification times); no row data is read."""
-    files = spark.read.parquet(table_path(data_dir, "order_lines")).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
+def input_signature(spark: SparkSession, data_dir: str, table: str = "order_lines") -> str:
+    """Fingerprint of a table's files (paths, sizes, modification times); only the file listing is read."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, table))
     row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")).alias("h"),
+        F.count(F.lit(1)).alias("n"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).alias("h")
     ).collect()[0]
-    return f"{row['n']}:{row['h']}"
+    return f"{row['n']}-{row['h']}"
 
 
 def warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
     """The warehouse of ``data_dir``: built and written on first use, then reused.
 
-    Within a session the built warehouse is kept in memory. Across sessions a
-    commit record under the job folder names the last build and the input
-    signature it was made from; a new session reuses it while the input files
-    are unchanged and rebuilds otherwise. ``rebuild=True`` always builds anew.
+    A commit record under the job folder names the last build and the input
+    signature it was made from. Each call compares it with the input files of now
+    and builds anew if they changed, or if ``rebuild`` is set. A build is committed
+    as a whole, after its key checks have passed.
     """
     key = (spark.sparkContext.applicationId, _location_key(data_dir))
+    signature = input_signature(spark, data_dir)
     with _LOCK:
-        wh = None if rebuild else _BUILT.get(key)
-        if wh is None:
-            wh = _stored_or_new_warehouse(spark, data_dir, rebuild)
-            _BUILT[key] = wh
+        known, wh = _BUILT.get(key, (None, None))
+        if rebuild or known != signature:
+            wh = _stored_or_new_warehouse(spark, data_dir, signature, rebuild)
+            _BUILT[key] = signature, wh
         return wh
 
 
-def _stored_or_new_warehouse(spark: SparkSession, data_dir: str, rebuild: bool) -> Warehouse:
+def _stored_or_new_warehouse(spark: SparkSession, data_dir: str, signature: str, rebuild: bool) -> Warehouse:
     staging = read_order_lines(spark, data_dir)
-    signature = input_signature(spark, data_dir)
     builds = TableStore(spark, job_location(spark, data_dir, "warehouse_build"))
     last = None if rebuild else builds.current("build")
     if last is not None and last["version"] == signature:
@@ -89,6 +87,7 @@ def _stored_or_new_warehouse(spark: SparkSession, data_dir: str, rebuild: bool)
             pass  # the build's files are gone; build again
     root = f"{builds.root}/build-{uuid.uuid4().hex}"
     wh = materialized_warehouse(staging, root)
+    validate(wh)
     builds.commit("build", {"path": root, "version": signature})
     return wh
 
@@ -107,10 +106,17 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
-def job_location(spark: SparkSession, data_dir: str, job: str) -> str:
+#: Streams keep their progress across code changes; raise this when stored state or output changes form.
+STREAM_STATE = "state2"
+
+
+def _location_digest(data_dir: str) -> str:
+    return hashlib.sha1(_location_key(data_dir).encode()).hexdigest()[:12]
+
+
+def job_location(spark: SparkSession, data_dir: str, job: str, version: str = CODE_DIGEST) -> str:
     """A stable folder for the stored outputs of ``job`` over ``data_dir``."""
-    digest = hashlib.sha1(_location_key(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/starmart/{job}-{CODE_DIGEST}-{digest}"
+    return f"{checkpoint_root(spark)}/starmart/{job}-{version}-{_location_digest(data_dir)}"
 
 
 # Cleaning, dimensions, fact and the stored warehouse
@@ -153,7 +159,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store the four dimensions and the fact together; return the stored row counts."""
     wh = warehouse(spark, data_dir)
     location = job_location(spark, data_dir, "warehouse")
-    return build.build_warehouse(wh.staging, location, wh=wh)
+    return build.build_warehouse(wh.staging, location, f"starmart_{_location_digest(data_dir)}", wh)
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,18 +198,18 @@ def landing_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Change feed
 def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the stored clean staging table and return its live lines.
+    """Merge the change feed into the clean lines, store them and return the live ones.
 
-    The stored table keeps each line's winning order key and delete tombstones,
-    so rerunning with the same changes rewrites the same rows.
+    While neither the order lines nor the changes have new files, a rerun returns the
+    stored table and writes nothing.
     """
+    version = f"{input_signature(spark, data_dir)}-{input_signature(spark, data_dir, 'order_line_changes')}"
     store = TableStore(spark, job_location(spark, data_dir, "apply_line_changes"))
-    if store.exists("clean_staging"):
-        current = store.read("clean_staging")
-    else:
-        current = base_rows(warehouse(spark, data_dir).kept)
-    merged = merge_into(current, change_rows(read_order_line_changes(spark, data_dir)))
-    return live_lines(store.replace("clean_staging", merged))
+    last = store.current("clean_staging")
+    if last is not None and last["version"].startswith(version):
+        return live_lines(store.read("clean_staging"))
+    merged = merge_into(base_rows(warehouse(spark, data_dir).kept), change_rows(read_order_line_changes(spark, data_dir)))
+    return live_lines(store.replace("clean_staging", merged, version=version))
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +220,7 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming jobs: each keeps its checkpoint under the job folder, so a rerun resumes.
 def stream_land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land text records as a stream (resumable); return the staging rows committed so far."""
-    root = job_location(spark, data_dir, "stream_land_order_lines")
+    root = job_location(spark, data_dir, "stream_land_order_lines", STREAM_STATE)
     source = table_stream(spark, data_dir, "order_line_text", TEXT_SCHEMA)
     return land_stream_to_end(source, f"{root}/landed", f"{root}/checkpoint")
 
@@ -225,13 +231,15 @@ def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each change once, at its first arrival, as the feed streams in."""
-    root = job_location(spark, data_dir, "stream_dedup_changes")
-    return change_streams.dedup_stream_to_end(_change_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint")
+    root = job_location(spark, data_dir, "stream_dedup_changes", STREAM_STATE)
+    return change_streams.dedup_stream_to_end(
+        _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    )
 
 
 def stream_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored staging table batch by batch; return its live lines."""
-    root = job_location(spark, data_dir, "stream_line_changes")
+    root = job_location(spark, data_dir, "stream_line_changes", STREAM_STATE)
     store = TableStore(spark, f"{root}/tables")
     return change_streams.merge_stream_to_end(
         _change_stream(spark, data_dir), warehouse(spark, data_dir).kept, store, f"{root}/checkpoint"
@@ -240,7 +248,7 @@ def stream_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of changed_at: changes, upserts, deletes and upserted sales, updated per batch."""
-    root = job_location(spark, data_dir, "stream_daily_change_totals")
+    root = job_location(spark, data_dir, "stream_daily_change_totals", STREAM_STATE)
     return change_streams.daily_totals_stream_to_end(
         _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
     )
@@ -248,7 +256,7 @@ def stream_daily_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC arrival day: changes delayed over 24 hours and the longest delay."""
-    root = job_location(spark, data_dir, "stream_late_change_report")
+    root = job_location(spark, data_dir, "stream_late_change_report", STREAM_STATE)
     return change_streams.late_report_stream_to_end(
         _change_stream(spark, data_dir), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
     )
@@ -275,14 +283,14 @@ def inflated_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic.inflated_customer_sales(warehouse(spark, data_dir))
 
 
-def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_by_sales(spark: SparkSession, data_dir: str, n=5) -> DataFrame:
     """Top 5 customers by revenue (a NULL customer is its own group)."""
-    return basic.top_customers_by_sales(warehouse(spark, data_dir))
+    return basic.top_customers_by_sales(warehouse(spark, data_dir), n)
 
 
-def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_by_profit(spark: SparkSession, data_dir: str, n=10) -> DataFrame:
     """Top 10 customers by profit, labelled with name and segment."""
-    return basic.top_customers_by_profit(warehouse(spark, data_dir))
+    return basic.top_customers_by_profit(warehouse(spark, data_dir), n)
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,19 +303,19 @@ def discount_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return basic.discount_buckets(warehouse(spark, data_dir))
 
 
-def sales_in_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_in_regions(spark: SparkSession, data_dir: str, regions=("West", "East")) -> DataFrame:
     """Revenue of the West and East regions."""
-    return basic.sales_in_regions(warehouse(spark, data_dir))
+    return basic.sales_in_regions(warehouse(spark, data_dir), regions)
 
 
-def orders_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_in_period(spark: SparkSession, data_dir: str, start="2017-01-01", end="2017-12-31") -> DataFrame:
     """Distinct orders placed in 2017 (inclusive range; prunes year partitions)."""
-    return basic.orders_in_period(warehouse(spark, data_dir))
+    return basic.orders_in_period(warehouse(spark, data_dir), start, end)
 
 
-def keyword_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sales(spark: SparkSession, data_dir: str, keyword="chair") -> DataFrame:
     """Lines and revenue of products whose name contains 'chair', ignoring case."""
-    return basic.keyword_sales(warehouse(spark, data_dir))
+    return basic.keyword_sales(warehouse(spark, data_dir), keyword)
 
 
 def lines_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,9 +329,9 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_sales(warehouse(spark, data_dir))
 
 
-def monthly_sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_in_period(spark: SparkSession, data_dir: str, start="2017-01-01", end="2017-12-31") -> DataFrame:
     """Revenue per month of 2017."""
-    return rollups.monthly_sales_in_period(warehouse(spark, data_dir))
+    return rollups.monthly_sales_in_period(warehouse(spark, data_dir), start, end)
 
 
 def lines_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,14 +370,14 @@ def best_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return inter.best_product_per_category(warehouse(spark, data_dir))
 
 
-def category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_buyers(spark: SparkSession, data_dir: str, category="Technology", n=None) -> DataFrame:
     """Customers with at least one Technology purchase, with name and segment."""
-    return inter.category_buyers(warehouse(spark, data_dir))
+    return inter.category_buyers(warehouse(spark, data_dir), category, n)
 
 
-def category_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_buyer_ids(spark: SparkSession, data_dir: str, category="Technology", n=None) -> DataFrame:
     """Ids of customers with at least one Technology purchase."""
-    return inter.category_buyer_ids(warehouse(spark, data_dir))
+    return inter.category_buyer_ids(warehouse(spark, data_dir), category, n)
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,9 +385,9 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return inter.new_vs_returning(warehouse(spark, data_dir))
 
 
-def same_city_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_city_customer_pairs(spark: SparkSession, data_dir: str, n=20) -> DataFrame:
     """The first 20 pairs of customers who ordered in the same city and state."""
-    return inter.same_city_customer_pairs(warehouse(spark, data_dir))
+    return inter.same_city_customer_pairs(warehouse(spark, data_dir), n)
 
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,14 +406,14 @@ def running_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.running_sales_by_region(warehouse(spark, data_dir))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, n=3) -> DataFrame:
     """Product names ranked by profit within each category, ties sharing a rank, ranks 1-3."""
-    return windows.top_products_per_category(warehouse(spark, data_dir))
+    return windows.top_products_per_category(warehouse(spark, data_dir), n)
 
 
-def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_region(spark: SparkSession, data_dir: str, n=5) -> DataFrame:
     """At most 5 customer names per region by profit."""
-    return windows.top_customers_per_region(warehouse(spark, data_dir))
+    return windows.top_customers_per_region(warehouse(spark, data_dir), n)
 
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,3 +565,18 @@ def ship_mode_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-order cohort and month since: revenue, running revenue and running revenue per customer."""
     return extras.customer_lifetime_value(warehouse(spark, data_dir))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories bought in one order: orders together, support and lift."""
+    return extras.product_affinity(warehouse(spark, data_dir))
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and region: lines ordered and not yet shipped, and their revenue."""
+    return extras.open_order_backlog(warehouse(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each customer's name and segment, from all landed lines."""
+    return extras.customer_history(read_order_lines(spark, data_dir))

@@ -13,6 +13,7 @@ bloom filters on the customer, product and place keys for point lookups.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def fact_layout_plan(fact: DataFrame, num_partitions: int | None = None) -> Data
     spark = fact.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = with_layout_column(fact)
-    keys = [F.col(LAYOUT_COLUMN).asc_nulls_last(), F.col("order_id").asc_nulls_last()]
+    keys = [F.col(LAYOUT_COLUMN).asc_nulls_last(), F.col("order_id").asc_nulls_last(), F.col("row_id").asc()]
     return laid.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
@@ -74,12 +75,14 @@ def materialized_warehouse(staging: DataFrame, root: str | None = None) -> Wareh
     _write(dim_product(kept), f"{root}/dim_product")
     geo = _write(dim_geo(kept), f"{root}/dim_geo")
     _write(dim_date(kept), f"{root}/dim_date")
-    _write(fact_layout_plan(fact_sales(kept, geo, geo.count())), f"{root}/fact_layout", partition_by=[LAYOUT_COLUMN])
+    _write(fact_layout_plan(fact_sales(kept, geo, geo.count())), f"{root}/fact_layout", partition_by=[LAYOUT_COLUMN],
+           options=FACT_WRITE_OPTIONS)
     return load_materialized(staging, root)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None,
+           options: Mapping[str, str] | None = None) -> DataFrame:
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -31,19 +31,10 @@ def clean_order_lines(stg: DataFrame) -> DataFrame:
     """Distinct staging rows with their cleaning ``status``."""
     distinct = stg.select(*STAGING_COLUMNS).distinct()
 
-    # Row_ids holding two different rows, found without a second wide shuffle: per row_id,
-    # the min and max of a row fingerprint (two independent hashes over every column and
-    # its NULL flag) differ exactly when its rows differ, barring a 96-bit collision.
-    # The partial aggregation ships one narrow row per row_id and map task.
-    flags = [F.col(c).isNull() for c in STAGING_COLUMNS]
-    fingerprint = F.struct(
-        F.xxhash64(*STAGING_COLUMNS, *flags).alias("h1"), F.hash(*STAGING_COLUMNS, *flags).alias("h2")
-    )
+    # Row_ids that hold two different rows. Both uses of the distinct rows read one shuffle.
     twins = (
-        stg.where(F.col("row_id").isNotNull())
-        .groupBy("row_id")
-        .agg(F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
+        distinct.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
         .select("row_id", F.lit(True).alias("_twin"))
     )
     early = (

@@ -3,7 +3,7 @@
 Learns whether a fact line's profit is negative from its discount, quantity,
 product category, customer segment, region and ship mode, with a Spark ML
 pipeline (string indexing, one-hot encoding, logistic regression) trained on
-a seeded random 80% of the labelled lines and scored on the other 20%.
+about 80% of the labelled lines, chosen by a hash of the row id, and scored on the others.
 Training is distributed: each optimiser iteration is one aggregation over
 the partitions of the training set.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.store import materialize
 
 CATEGORICAL = ["category", "segment", "region", "ship_mode"]
 NUMERIC = ["discount", "quantity"]
@@ -32,6 +33,7 @@ def loss_line_features(wh: Warehouse) -> DataFrame:
         .join(wh.geo().select("geo_id", "region"), "geo_id", "left")
     )
     return lines.select(
+        "row_id",
         *[F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
         (F.col("profit") < 0).cast("double").alias("label"),
@@ -47,8 +49,10 @@ def loss_line_pipeline() -> Pipeline:
 
 
 def train_loss_model(wh: Warehouse, seed: int = 42) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    data = loss_line_features(wh)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    # Written once: every pass of the training reads the features and not the joins behind them.
+    data = materialize(loss_line_features(wh), "loss_features")
+    trains = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(10)) < 8
+    train, test = data.where(trains), data.where(~trains)
     return loss_line_pipeline().fit(train), train, test
 
 

@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.session import scratch_path
 
@@ -110,6 +111,27 @@ class TableStore:
         row.coalesce(1).write.mode("append").json(self._log(name))
         self._own[name] = record
 
+    def batches(self, name: str) -> list[dict]:
+        """All commit records of a table that grows by ``append``, one per batch."""
+        try:
+            log = self.spark.read.schema(self.COMMIT_SCHEMA).json(self._log(name))
+        except AnalysisException:
+            return []
+        return [row.asDict() for row in log.orderBy("batch_id").collect()]
+
+    def append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows to ``name`` unless they are in it; return the batch's rows as stored."""
+        info = next((b for b in self.batches(name) if b["batch_id"] == batch_id), None)
+        if info is None:
+            info = self.stage(name, df, version=f"b{batch_id:012d}")
+            self.commit(name, {**info, "batch_id": batch_id})
+        return self.spark.read.schema(df.schema).parquet(info["path"])
+
+    def read_batches(self, name: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` a batch id."""
+        paths = [b["path"] for b in self.batches(name) if before is None or b["batch_id"] < before]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def replace(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         info = self.stage(name, df, **kwargs)
         self.commit(name, info)

@@ -1,13 +1,16 @@
 """Hand-worked answers on the made-up fixture, including NULL, tie and sign rules."""
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
 
 from fixtures import staging, staging_rows
-from starmart.plans import insights, kpis_basic, kpis_intermediate, kpis_windows, quality
+from starmart.plans import extras, insights, kpis_basic, kpis_intermediate, kpis_windows, quality
 from starmart.plans.cleaning import clean_order_lines, kept_lines
+from starmart.plans.constraints import unique_key_violations
 from starmart.plans.warehouse import build_model
+from starmart.schema import PLACE_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +143,50 @@ def test_cleaning_rules(spark):
     b = base[1][:2] + (None, base[1][2]) + base[1][4:]
     swapped = [base[0], a, b] + base[2:]
     assert statuses(swapped) == [(2, "conflicting_row_id"), (2, "conflicting_row_id")]
+
+
+def test_labelled_totals(wh):
+    assert rows(kpis_basic.top_customers_by_profit(wh)) == [
+        ("Bo", "Corporate", D("50.00"), D("30.00")), ("Ada", "Consumer", D("30.00"), D("5.00")),
+        ("Cy", "Home Office", D("70.00"), D("5.00")), ("Ada", "Consumer", D("450.00"), D("0.00"))]
+    assert rows(kpis_basic.orders_by_category(wh)) == [("Furniture", 6), ("Technology", 2)]
+    assert rows(kpis_basic.sales_in_regions(wh)) == [("East", D("280.00")), ("West", D("250.00"))]
+    assert rows(kpis_basic.sales_in_regions(wh, ["Central"])) == [("Central", D("70.00"))]
+    assert rows(kpis_basic.lines_by_region(wh)) == [("West", 4), ("Central", 2), ("East", 2)]
+    assert rows(kpis_intermediate.category_buyers(wh)) == [("C1", "Ada", "Consumer")]
+
+
+def test_missing_keys_are_counted(spark, wh):
+    lines = staging_rows()
+    for line, column in ((1, 13), (2, 2), (3, 1), (4, 5)):  # product, order date, order, customer
+        lines[line] = lines[line][:column] + (None,) + lines[line][column + 1:]
+    stg = staging(spark, lines)
+    broken = build_model(stg, kept_lines(clean_order_lines(stg)))
+    assert rows(quality.dq_null_keys(broken)) == [(1, 1, 1, 1)]
+    assert rows(quality.dq_missing_references(broken)) == [(1, 1, 1, 0)]
+    assert rows(quality.dq_numeric_ranges(wh)) == [(1, 1, 1)]
+
+
+def test_repeated_places_are_found(wh):
+    twice = wh.dim_geo.unionByName(wh.dim_geo.where("state <> 'Maine'"))
+    found = unique_key_violations(twice, PLACE_COLUMNS).collect()
+    assert [(r["state"], r["n"]) for r in found] == [("Oregon", 2)]  # the Texas place has no postal code
+
+
+def test_affinity_and_backlog(wh):
+    assert rows(extras.product_affinity(wh)) == [("Furniture", "Technology", 1, D("0.1429"), D("0.5833"))]
+    backlog = {(str(r[0]), r[1]): tuple(r[2:]) for r in extras.open_order_backlog(wh).collect()}
+    assert len(backlog) == 3 * 367
+    expected = {("2016-12-31", "West"): (2, D("200.00")), ("2017-01-01", "West"): (3, D("250.00")), ("2017-01-02", "West"): (1, D("50.00")),
+                ("2017-06-01", "East"): (0, D("0.00")), ("2018-01-01", "East"): (1, D("30.00")), ("2018-01-01", "Central"): (2, D("70.00"))}
+    assert {k: backlog[k] for k in expected} == expected
+
+
+def test_customer_history(spark):
+    line = staging_rows()[0]
+    labelled = [("2020-01-01", "Ada", "Consumer"), ("2020-01-01", "Adb", None), ("2020-01-03", None, None), ("2020-01-05", "Adb", "Consumer"),
+                ("2020-02-01", "Adb", "Corporate"), ("2020-03-01", "Ada", "Corporate"), (None, "Zed", "Consumer")]
+    lines = [(k, "O", dt.date.fromisoformat(d) if d else None, *line[3:6], name, segment, *line[8:]) for k, (d, name, segment) in enumerate(labelled)]
+    got = [(str(r[1]), str(r[2]), r[3], r[4]) for r in extras.customer_history(staging(spark, lines)).orderBy("valid_from").collect()]
+    assert got == [("2020-01-01", "2020-01-31", "Adb", "Consumer"), ("2020-02-01", "2020-02-29", "Adb", "Corporate"),
+                   ("2020-03-01", "None", "Ada", "Corporate")]
