@@ -22,15 +22,23 @@ from pyspark.sql import functions as F
 from starmart.sources.store import materialize
 
 SPACES = "[ \\t-\\r]+"
-SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-WINDOW = 8
+WINDOW = 8  # words; window hashes are built by doubling
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines"]
 
 
 def _count_of(text: Column, characters: str) -> Column:
-    """How many characters of ``text`` are one of ``characters``."""
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+    """How many characters of ``text`` are in the regular expression class ``characters``."""
+    return F.char_length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
+
+
+def _run_hashes(hashes: str, length: int) -> Column:
+    """From hashes of runs of ``length`` words those of runs twice as long; the last ones are of shorter runs."""
+    return F.transform(hashes, lambda h, k: F.xxhash64(h, F.get(hashes, k + length)))
+
+
+def _repeats(values: str) -> Column:
+    return F.size(F.array_distinct(values)) < F.size(values)
 
 
 def repeated_words(starts: Column) -> Column:
@@ -50,34 +58,36 @@ def text_statistics(docs: DataFrame, text_col: str = "text", keep: list[str] | N
     kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c not in STATISTICS]
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike("[^ \\t-\\r]"))
-    first = docs.select(
+    # Each step is a projection of its own, so an array is made once and not anew for each use.
+    split = docs.select(
         *kept,
-        F.transform(F.array_remove(F.split(text, SPACES), ""), lambda word: F.xxhash64(word)).alias("_words"),
+        F.array_remove(F.split(text, SPACES), "").alias("_texts"),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("_lines"),
-        (F.char_length(text) - _count_of(text, SPACE_CHARACTERS)).cast("long").alias("word_chars"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
-        _count_of(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_upper"),
-        _count_of(text, "!?").cast("long").alias("n_marks"),
+        _count_of(text, SYMBOLS).alias("n_symbols"),
+        _count_of(text, "A-Z").alias("n_upper"),
+        _count_of(text, "!?").alias("n_marks"),
     )
-    kept = [F.col(f"`{c}`") for c in first.columns if c not in ("_words", "_lines")]
-    # Each step is a projection of its own, so an array is made once and not anew for each use.
-    windows = first.select(
+    kept = [F.col(f"`{c}`") for c in split.columns if c not in ("_texts", "_lines")]
+    words = split.select(
         *kept,
-        F.size("_words").cast("long").alias("n_words"),
+        F.transform("_texts", lambda word: F.xxhash64(word)).alias("_words"),
+        F.char_length(F.array_join("_texts", "")).cast("long").alias("word_chars"),
+        F.size("_texts").cast("long").alias("n_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("_words") >= WINDOW, F.transform(
-            F.sequence(F.lit(1), F.size("_words") - WINDOW + 1), lambda k: F.xxhash64(F.slice("_words", k, WINDOW))
-        )).otherwise(F.array().cast("array<long>")).alias("_windows"),
     )
-    kept = [F.col(f"`{c}`") for c in windows.columns if c != "_windows"]
+    kept = [F.col(f"`{c}`") for c in words.columns if c != "_words"]
+    pairs = words.select(*kept, _run_hashes("_words", 1).alias("_pairs"))
+    fours = pairs.select(*kept, _run_hashes("_pairs", 2).alias("_fours"))
+    # A repeated window begins with a repeated run of four, so most texts end here.
+    whole = F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)).cast("int")
+    windows = fours.select(*kept, F.when(_repeats("_fours"), F.slice(_run_hashes("_fours", 4), F.lit(1), whole)).alias("_windows"))
     # Only texts with a repeated window need their windows in order of the hash.
     ordered = windows.select(*kept, F.when(
-        F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.array_sort(F.transform("_windows", lambda h, k: F.struct(h.alias("h"), k.alias("at")))),
+        _repeats("_windows"), F.sort_array(F.transform("_windows", lambda h, k: F.struct(h.alias("h"), k.alias("at")))),
     ).alias("_ordered"))
     same = lambda x, k: (F.get("_ordered", k)["h"] == x["h"])
-    starts = ordered.select(*kept, F.array_sort(F.transform(F.filter(
+    starts = ordered.select(*kept, F.sort_array(F.transform(F.filter(
         "_ordered", lambda x, k: F.coalesce(same(x, k + 1), F.lit(False)) | F.coalesce(F.when(k > 0, same(x, F.greatest(k - 1, F.lit(0)))), F.lit(False))
     ), lambda x: x["at"])).alias("_starts"))
     return starts.select(*kept, F.coalesce(repeated_words(F.col("_starts")), F.lit(0)).cast("long").alias("n_repeat_words"))
