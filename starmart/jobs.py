@@ -107,7 +107,7 @@ CODE_DIGEST = _code_digest()
 
 
 #: Streams keep their progress across code changes; raise this when stored state or output changes form.
-STREAM_STATE = "state2"
+STREAM_STATE = "state3"
 
 
 def _location_digest(data_dir: str) -> str:

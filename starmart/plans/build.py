@@ -176,13 +176,12 @@ def register_tables(spark: SparkSession, store: TableStore, database: str, names
 
 def read_warehouse(spark: SparkSession, location: str, staging: DataFrame) -> Warehouse:
     """The warehouse last committed under ``location``."""
-    store = TableStore(spark, location)
-    layout = store.read("fact_sales")
-    geo = store.read("dim_geo")
-    calendar = store.read("dim_date")
+    current = TableStore(spark, location).snapshot()  # one look at the log, so all five tables are of one build
+    tables = {name: spark.read.parquet(current[name]["path"]) for name in WAREHOUSE_TABLES}
+    layout, geo, calendar = (tables[name] for name in ("fact_sales", "dim_geo", "dim_date"))
     return Warehouse(
-        staging=staging, kept=None, dim_customer=store.read("dim_customer"),
-        dim_product=store.read("dim_product"), dim_geo=geo, dim_date=calendar,
+        staging=staging, kept=None, dim_customer=tables["dim_customer"],
+        dim_product=tables["dim_product"], dim_geo=geo, dim_date=calendar,
         fact=layout.select(*FACT_COLUMNS), counts={"dim_geo": geo.count(), "dim_date": calendar.count()},
         fact_layout=layout,
     )

@@ -1,12 +1,13 @@
 """Writing tables: scratch materialisation and a versioned parquet table store.
 
 Plain parquet has no transactions, so a stored table is a folder of immutable
-versions plus an append-only commit log naming the current one. Replacing a
-table writes a new version and then appends a commit record; readers never see
-a half-written version, and a crash during a write leaves the old version
-current. Commit records are one small JSON file each, written through Spark's
-own output commit protocol, so a record is either wholly visible or absent.
-``replace_together`` writes every new version first and only then commits.
+versions, and the store keeps an append-only commit log naming the current ones.
+Replacing a table writes a new version and then appends a commit; readers never
+see a half-written version, and a crash during a write leaves the old version
+current. A commit is one small JSON file, written through Spark's own output
+commit protocol, so it is either wholly visible or absent. ``replace_together``
+writes every new version first and then commits them all in one such file:
+readers find either all old or all new tables.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None,
 class TableStore:
     """Named parquet tables under one root folder, replaced version by version.
 
-    One writer per table at a time (a job, or one streaming query); an instance
-    remembers its own last commit so it need not read the log back.
+    One writer per store at a time (a job, or one streaming query); an instance
+    remembers its own last commits so it need not read the log back.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,21 +55,26 @@ class TableStore:
         self.root = root.rstrip("/")
         self._own: dict[str, dict] = {}  # the last commit this instance made, per table
 
-    COMMIT_SCHEMA = "seq long, path string, version string, batch_id long"
+    COMMIT_SCHEMA = "table string, seq long, path string, version string, batch_id long"
 
-    def _log(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def current(self, name: str) -> dict | None:
-        """The last commit record of ``name``, or None before the first commit."""
-        if name in self._own:
-            return self._own[name]
+    def _log(self) -> DataFrame | None:
+        """All commit records of the store, or None before the first commit."""
         try:
-            log = self.spark.read.schema(self.COMMIT_SCHEMA).json(self._log(name))
+            return self.spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
             return None
-        last = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return last[0].asDict() if last else None
+
+    def snapshot(self) -> dict[str, dict]:
+        """The last commit record of every table, all as of one moment."""
+        log = self._log()
+        if log is None:
+            return {}
+        last = log.groupBy("table").agg(F.max_by(F.struct(*log.columns), "seq").alias("last")).select("last.*")
+        return {row["table"]: row.asDict() for row in last.collect()}
+
+    def current(self, name: str) -> dict | None:
+        """The last commit record of ``name``, or None before the first commit."""
+        return self._own[name] if name in self._own else self.snapshot().get(name)
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -99,25 +105,25 @@ class TableStore:
         return {"path": path, "version": version}
 
     def commit(self, name: str, info: Mapping) -> None:
-        """Make a staged version current by appending a commit record."""
-        previous = self.current(name)
-        record = {
-            "seq": max(time.time_ns(), (previous["seq"] + 1) if previous else 0),
-            "path": info["path"],
-            "version": info.get("version"),
-            "batch_id": info.get("batch_id"),
+        """Make a staged version current by appending a commit."""
+        self.commit_together({name: info})
+
+    def commit_together(self, staged: Mapping[str, Mapping]) -> None:
+        """Make staged versions of several tables current at once."""
+        known = self.snapshot() | self._own
+        seq = max([time.time_ns(), *(known[name]["seq"] + 1 for name in staged if name in known)])
+        records = {
+            name: {"table": name, "seq": seq, "path": info["path"], "version": info.get("version"), "batch_id": info.get("batch_id")}
+            for name, info in staged.items()
         }
-        row = self.spark.createDataFrame([record], self.COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self._log(name))
-        self._own[name] = record
+        rows = self.spark.createDataFrame(list(records.values()), self.COMMIT_SCHEMA)
+        rows.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._own |= records
 
     def batches(self, name: str) -> list[dict]:
         """All commit records of a table that grows by ``append``, one per batch."""
-        try:
-            log = self.spark.read.schema(self.COMMIT_SCHEMA).json(self._log(name))
-        except AnalysisException:
-            return []
-        return [row.asDict() for row in log.orderBy("batch_id").collect()]
+        log = self._log()
+        return [] if log is None else [row.asDict() for row in log.where(F.col("table") == name).orderBy("batch_id").collect()]
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows to ``name`` unless they are in it; return the batch's rows as stored."""
@@ -139,9 +145,8 @@ class TableStore:
 
     def replace_together(self, tables: Mapping[str, DataFrame],
                          layouts: Mapping[str, Mapping] | None = None) -> dict[str, DataFrame]:
-        """Stage every table first, then commit them all."""
+        """Stage every table first, then commit them all at once."""
         layouts = layouts or {}
         staged = {name: self.stage(name, df, **layouts.get(name, {})) for name, df in tables.items()}
-        for name, info in staged.items():
-            self.commit(name, info)
+        self.commit_together(staged)
         return {name: self.read(name) for name in tables}
