@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
-from starmart.plans import build, changes, extras, insights, loss_model, namesakes, publish, quality, rollups
+from starmart.plans import build, changes, extras, forecast, insights, loss_model, namesakes, publish, quality, rollups, staging_reports
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
@@ -542,7 +542,16 @@ def publish_kpi_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed, re-clean, rebuild and validate the warehouse; stored row counts."""
     return publish.refresh_from_changes(
-        warehouse(spark, data_dir), read_order_line_changes(spark, data_dir), job_location(spark, data_dir, "refresh")
+        warehouse(spark, data_dir), read_order_line_changes(spark, data_dir), job_location(spark, data_dir, "refresh"),
+        f"starmart_refresh_{_location_digest(data_dir)}",
+    )
+
+
+def load_warehouse_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, stage, clean, merge, rebuild and store the warehouse from all sources; row counts per stage."""
+    return publish.load_warehouse_from_sources(
+        read_order_lines(spark, data_dir), read_order_line_text(spark, data_dir), read_order_line_changes(spark, data_dir),
+        job_location(spark, data_dir, "load"), f"starmart_load_{_location_digest(data_dir)}",
     )
 
 
@@ -580,3 +589,18 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of each customer's name and segment, from all landed lines."""
     return extras.customer_history(read_order_lines(spark, data_dir))
+
+
+def profile_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging column: missing, empty and distinct values, range and most frequent value."""
+    return staging_reports.profile_order_lines(read_order_lines(spark, data_dir))
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: lines and revenue before and after the change feed is merged, lines added and removed."""
+    return staging_reports.sales_restatement(warehouse(spark, data_dir).kept, read_order_line_changes(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and month: a backtest of the last twelve months and the next twelve."""
+    return forecast.sales_forecast(warehouse(spark, data_dir))

@@ -8,6 +8,9 @@ refresh_from_changes
     Merges the change feed into the clean lines, re-cleans the merged lines
     (quarantining failures), rebuilds and validates the warehouse before
     replacing it, and stores the audit row of the refreshed warehouse.
+load_warehouse_from_sources
+    The whole load: lands text records, adds them to staging, cleans, merges the
+    change feed, cleans again and replaces the warehouse. Returns rows per stage.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
 from starmart.plans.build import build_warehouse, materialized_warehouse
 from starmart.plans.changes import apply_line_changes
-from starmart.plans.cleaning import quarantined_lines
+from starmart.plans.cleaning import clean_order_lines, kept_lines, quarantined_lines
 from starmart.plans.quality import audit_warehouse
 from starmart.plans.warehouse import Warehouse
+from starmart.schema import STAGING_COLUMNS
+from starmart.sources import landing
 from starmart.sources.store import TableStore, materialize
 
 KPI_SET = {
@@ -68,12 +73,12 @@ def publish_kpi_results(wh: Warehouse, location: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def refresh_from_changes(wh: Warehouse, changes: DataFrame, location: str) -> DataFrame:
+def refresh_from_changes(wh: Warehouse, changes: DataFrame, location: str, database: str = "starmart") -> DataFrame:
     """Merge, re-clean, rebuild, validate and store; returns stored row counts per table."""
     spark = changes.sparkSession
     merged = materialize(apply_line_changes(wh.kept, changes), "merged_lines")
     refreshed = materialized_warehouse(merged)
-    counts = build_warehouse(merged, f"{location}/warehouse", wh=refreshed)
+    counts = build_warehouse(merged, f"{location}/warehouse", database, refreshed)
     store = TableStore(spark, f"{location}/staging")
     store.replace_together({
         "merged_lines": merged,
@@ -81,3 +86,25 @@ def refresh_from_changes(wh: Warehouse, changes: DataFrame, location: str) -> Da
         "audit": audit_warehouse(refreshed),
     })
     return counts
+
+
+def load_warehouse_from_sources(order_lines: DataFrame, text: DataFrame, changes: DataFrame, location: str,
+                                database: str = "starmart") -> DataFrame:
+    """Load the warehouse under ``location`` from all sources; returns (stage, row_count).
+
+    Rejected text lines and the lines that fail a cleaning are stored beside it. The
+    tables are replaced together, after their key checks; until then the old ones stay.
+    """
+    store = TableStore(changes.sparkSession, f"{location}/staging")
+    outcomes = store.replace("landed", landing.landing_outcomes(landing.parse_records(text)), partition_by=[landing.OUTCOME])
+    landed = landing.loaded_part(outcomes).select(*STAGING_COLUMNS)
+    staged = order_lines.select(*STAGING_COLUMNS).unionByName(landed)
+    cleaned = materialize(clean_order_lines(staged), "cleaned_lines", partition_by=["status"])
+    merged = materialize(apply_line_changes(kept_lines(cleaned), changes), "merged_lines")
+    loaded = materialized_warehouse(merged)
+    store.replace_together({
+        "quarantine_before_merge": quarantined_lines(cleaned), "quarantine_after_merge": quarantined_lines(loaded.cleaned)})
+    tables = build_warehouse(merged, f"{location}/warehouse", database, loaded)
+    stages = {"landed": landed, "rejected": landing.rejected_part(outcomes), "staged": staged, "clean": kept_lines(cleaned), "merged": merged}
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count") for stage, rows in stages.items()]
+    return reduce(DataFrame.unionByName, [*counts, tables.withColumnRenamed("table_name", "stage")])
