@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import scratch_path
+from starmart.sources.store import materialize
 
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary
 DICTIONARY_BYTES = 1 << 16
@@ -44,7 +45,8 @@ def classified(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int
         "_digest": F.sha2(F.col("_payload").cast("binary"), 256), "_bytes": F.octet_length("_payload")})
     groups = rows.where(F.col("_bytes") >= least_bytes).groupBy(F.col("_digest").alias("_same")).agg(
         F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    copied = groups.where((F.col("_n") > 1) & F.col("_first").isNotNull()).drop("_n")
+    # Written first: a join splits a payload of very many pages only if no aggregation runs in its stage.
+    copied = materialize(groups.where((F.col("_n") > 1) & F.col("_first").isNotNull()).drop("_n"), "copied_payloads")
     joined = rows.join(copied, F.col("_digest") == F.col("_same"), "left")
     again = F.col("_first").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("_first"))
     return joined.withColumn("_refers_to", F.when(again, F.col("_first")))
