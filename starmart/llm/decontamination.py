@@ -1,10 +1,10 @@
 """Finding benchmark items in training texts.
 
 A copy of a test item that was edited or partly reworded still shares some short runs
-of words with it. Each stretch of an item offers its rarest run as a seed: the corpus is
-counted once for that, so runs of common words don't bring up every document, and an item
-that is copied everywhere still has seeds. Where a text holds a seed, Smith-Waterman
-alignment of the words around it scores how much of the item is there.
+of words with it. Every run of an item is a seed, as an edit may break any of them. Runs
+of common words bring up many texts without a copy, so first the item's words around
+the seeds are counted: with too few of them no alignment can reach the least score.
+Smith-Waterman alignment then scores how much of the item is there.
 
 Words are runs of letters, digits and characters beyond ASCII, A-Z lower-cased.
 """
@@ -50,21 +50,6 @@ def item_blocks(benchmark: DataFrame, text_col: str, id_col: str, most_words: in
         yield block
 
 
-def seed_counts(texts: Column, seeds: np.ndarray, length: int) -> Column:
-    """Which of the sorted ``seeds`` a text holds, as their positions."""
-
-    @arrow_udf("array<int>")
-    def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            out = []
-            for part in slices(batch):
-                for at, which, _ in found_seeds(part, seeds, length):
-                    out.append(np.unique(which))
-            yield pa.array(out, pa.list_(pa.int32()))
-
-    return held(texts)
-
-
 def found_seeds(texts: pa.Array, seeds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per text: word positions of seeds, which seeds they are, and the text's word hashes."""
     words = Words(texts, APART, lower=True)
@@ -99,29 +84,43 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * max(1, len(item))), begin, end
 
 
-def rare_seeds(docs: DataFrame, items: Items, text_col: str, length: int, stretch: int) -> dict[int, list[tuple[int, int]]]:
-    """The rarest run of each stretch of each item: seed hash to (item, position) pairs."""
-    values = [runs(words, length) for words in items.words]
-    seeds = np.unique(np.concatenate(values)) if values else np.zeros(0, dtype=np.uint64)
-    if not len(seeds):
-        return {}
-    counts = np.zeros(len(seeds), dtype=np.int64)
-    held = docs.select(F.explode(seed_counts(F.col(text_col), seeds, length)).alias("seed"))
-    for row in held.groupBy("seed").count().toLocalIterator():  # one row per seed at most
-        counts[row[0]] = row[1]
-    chosen: dict[int, list[tuple[int, int]]] = {}
-    for number, own in enumerate(values):
-        documents = counts[np.searchsorted(seeds, own)]
-        for begin in range(0, len(own), stretch):
-            at = begin + int(np.argmin(documents[begin : begin + stretch]))
-            chosen.setdefault(int(own[at]), []).append((number, at))
-    return chosen
-
-
-def item_matches(text: Column, items: Items, chosen: dict[int, list[tuple[int, int]]], length: int, least_score: float) -> Column:
+def stretches(positions: np.ndarray, reach: int, end: int) -> Iterator[tuple[int, int]]:
+    """The words up to ``reach`` before and after the sorted ``positions``, as parts that don't overlap."""
+    breaks = np.flatnonzero(np.diff(positions) > 2 * reach)
+    firsts, lasts = positions[np.append(0, breaks + 1)], positions[np.append(breaks, len(positions) - 1)]
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
+        yield max(0, first - reach), min(end, last + reach)
+
+
+def item_matches(text: Column, items: Items, length: int, least_score: float) -> Column:
     """The items found in ``text``, each with its best alignment; positions count the text's words."""
-    seeds = np.array(sorted(chosen), dtype=np.uint64)
-    places = [chosen[int(seed)] for seed in seeds]
+    own = [np.unique(runs(words, length)) for words in items.words]
+    seeds, places = np.unique(np.concatenate(own), return_inverse=True)
+    numbers = np.repeat(np.arange(len(own)), [len(x) for x in own])
+    item_seeds = np.split(places, np.cumsum([len(x) for x in own])[:-1])
+    by_seed = np.argsort(places, kind="stable")
+    holders, bounds = numbers[by_seed], np.searchsorted(places[by_seed], np.arange(len(seeds) + 1))
+
+    def found(at: np.ndarray, which: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        order = np.argsort(which, kind="stable")
+        at, which = at[order], which[order]
+        held = which[np.append(True, which[1:] != which[:-1])]
+        for number in np.unique(np.concatenate([holders[bounds[k] : bounds[k + 1]] for k in held])).tolist():
+            item = items.words[number]
+            # Each word too many costs a point, so a copy that reaches the least score spans no more words than this.
+            reach = len(item) + int(MATCH * (1 - least_score) * len(item) / -GAP) + 1
+            low, high = (np.searchsorted(which, item_seeds[number], side) for side in ("left", "right"))
+            positions = np.sort(np.concatenate([at[i:j] for i, j in zip(low, high) if i < j]))
+            best = 0.0, 0, 0
+            for begin, end in stretches(positions, reach, len(words)):
+                part = words[begin:end]
+                if np.isin(item, part).sum() < least_score * len(item) - 1e-9:
+                    continue
+                score, first, last = align(item, part)
+                if score >= least_score and score > best[0]:
+                    best = score, begin + first, begin + last
+            if best[0]:
+                yield items.ids[number], *best
 
     @arrow_udf(MATCHES)
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,42 +130,28 @@ def item_matches(text: Column, items: Items, chosen: dict[int, list[tuple[int, i
             out = []
             for part in slices(batch):
                 for at, which, words in found_seeds(part, seeds, length):
-                    best: dict[int, tuple[float, int, int]] = {}
-                    tried: dict[int, int] = {}
-                    for position, seed in zip(at.tolist(), which.tolist()):
-                        for number, offset in places[seed]:
-                            item = items.words[number]
-                            # Seeds of one copy follow each other; the window around the first holds them all.
-                            low = max(0, position - offset - len(item) // 2)
-                            high = position - offset + len(item) + len(item) // 2 + 1
-                            if position + length <= tried.get(number, -1):
-                                continue
-                            tried[number] = high - len(item) // 2
-                            score, begin, end = align(item, words[low:high])
-                            if score >= least_score and score > best.get(number, (0.0,))[0]:
-                                best[number] = score, low + begin, low + end
-                    out.append([dict(zip(fields, (items.ids[n], *found))) for n, found in sorted(best.items())])
+                    out.append([dict(zip(fields, match)) for match in found(at, which, words)] if len(at) else [])
             yield pa.array(out, kind)
 
     return matches(text)
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text",
-                 item_id_col: str = "item_id", seed_words: int = 3, stretch: int = 4, least_score: float = 0.6,
+                 item_id_col: str = "item_id", seed_words: int = 3, least_score: float = 0.6,
                  most_words: int = 2_000_000) -> DataFrame:
     """``docs`` with the column ``matches``: array of (item_id, score, start, end), empty if clean.
 
     ``score`` is the alignment's share of the item's full score: 1 for an exact copy;
-    ``start`` and ``end`` count words of the text. Items of fewer than ``seed_words`` words are no
+    ``start`` and ``end`` count words of the text. A copy is found if ``seed_words`` words in
+    a row are left of the item anywhere in it. Items of fewer than ``seed_words`` words are no
     evidence and never match; null texts and items without an id don't either. A column
     named matches is replaced. Items go to the tasks in blocks of ``most_words`` words
-    (16 MB), and each block reads the documents twice, so memory doesn't grow with the benchmark.
+    (16 MB), so memory doesn't grow with the benchmark.
     """
     found: list[Column] = []
     for items in item_blocks(benchmark, item_text_col, item_id_col, most_words):
-        chosen = rare_seeds(docs, items, text_col, seed_words, stretch)
-        if chosen:
-            found.append(item_matches(F.col(text_col), items, chosen, seed_words, least_score))
+        if any(len(words) >= seed_words for words in items.words):
+            found.append(item_matches(F.col(text_col), items, seed_words, least_score))
     return docs.withColumn("matches", F.concat(*found) if found else F.array().cast(MATCHES))
 
 

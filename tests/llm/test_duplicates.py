@@ -144,3 +144,19 @@ def test_benchmark_leaks(spark):
     assert decontamination.keep_clean(docs.limit(0), benchmark).count() == 0
     blocks = rows(decontamination.with_matches(docs, benchmark, most_words=50), "doc_id", "matches")
     assert {i: len(m) for i, (m,) in blocks.items()} == {i: len(m) for i, (m,) in found.items()}
+
+
+def test_benchmark_copies_with_an_edit_in_every_stretch(spark):
+    """Made-up items whose copies keep few runs, beside exact copies that make all runs equally common."""
+    short, long = prose(320, 12), prose(321, 38)
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    wide = " ".join(word + " added" * (k in (3, 7, 11, 15)) * 7 for k, word in enumerate(long.split()))
+    docs = spark.createDataFrame([
+        (1, f"{prose(4, 50)} {edited(short, 5, 9)} {prose(5, 50)}"), (2, edited(long, *range(3, 38, 4))), (3, wide),
+        (4, f"{' '.join(long.split()[:3])} {prose(6, 30)} {edited(long, *range(3, 38, 4))}"),
+        *[(k, f"{short} {prose(k, 20)} {long}") for k in range(10, 20)]], SCHEMA)
+    found = rows(decontamination.with_matches(docs, benchmark), "doc_id", "matches")
+    assert {i: [m["item_id"] for m in matches] for i, (matches,) in found.items()} == {
+        1: [1], 2: [2], 3: [2], 4: [2], **{k: [1, 2] for k in range(10, 20)}}
+    assert found[1][0][0]["score"] == 0.75 and (found[1][0][0]["start"], found[1][0][0]["end"]) == (50, 62)
+
