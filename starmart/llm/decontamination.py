@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.arrow_text import Words, runs, separators, slices, whole_runs
+from starmart.sources.store import materialize
 
 APART = separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -35,11 +37,13 @@ class Items:
     words: list[np.ndarray]
 
 
-def item_blocks(benchmark: DataFrame, text_col: str, id_col: str, most_words: int) -> Iterator[Items]:
-    """The items in blocks of about ``most_words`` words; any number of items is read, one block at a time."""
+def item_blocks(benchmark: DataFrame, text_col: str, id_col: str, least_words: int, most_words: int) -> Iterator[Items]:
+    """The items of ``least_words`` words or more, in blocks of about ``most_words`` words, read one block at a time."""
     block, total = Items([], []), 0
     for row in benchmark.where(F.col(id_col).isNotNull()).select(id_col, text_col).toLocalIterator():
         words = Words(pa.array([row[1]], pa.string()), APART, lower=True).hashes
+        if len(words) < least_words:
+            continue
         block.ids.append(row[0])
         block.words.append(words)
         total += len(words)
@@ -146,13 +150,29 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     a row are left of the item anywhere in it. Items of fewer than ``seed_words`` words are no
     evidence and never match; null texts and items without an id don't either. A column
     named matches is replaced. Items go to the tasks in blocks of ``most_words`` words
-    (16 MB), so memory doesn't grow with the benchmark.
+    (16 MB). If there are several, the documents are written once with row numbers, and each
+    block's matches are written before the block after the next is read, so memory doesn't
+    grow with the benchmark.
     """
-    found: list[Column] = []
-    for items in item_blocks(benchmark, item_text_col, item_id_col, most_words):
-        if any(len(words) >= seed_words for words in items.words):
-            found.append(item_matches(F.col(text_col), items, seed_words, least_score))
-    return docs.withColumn("matches", F.concat(*found) if found else F.array().cast(MATCHES))
+    blocks = item_blocks(benchmark, item_text_col, item_id_col, seed_words, most_words)
+    items, following = next(blocks, None), next(blocks, None)
+    if items is None:
+        return docs.withColumn("matches", F.array().cast(MATCHES))
+    if following is None:
+        return docs.withColumn("matches", item_matches(F.col(text_col), items, seed_words, least_score))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("number"), row.alias("row")), "numbered_texts")
+    parts: list[DataFrame] = []
+    while items is not None:
+        matches = item_matches(F.col("row")[text_col], items, seed_words, least_score)
+        part = numbered.select("number", F.lit(len(parts)).alias("block"), matches.alias("found")).where(F.size("found") > 0)
+        parts.append(materialize(part, "block_matches"))
+        items, following = following, next(blocks, None)
+    in_order = F.array_sort(F.collect_list(F.struct("block", "found")))["found"]
+    found = reduce(DataFrame.unionAll, parts).groupBy("number").agg(F.flatten(in_order).alias("found"))
+    whole = numbered.join(found, "number", "left")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "matches"]
+    return whole.select(*others, F.coalesce("found", F.array().cast(MATCHES)).alias("matches"))
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -160,3 +160,11 @@ def test_benchmark_copies_with_an_edit_in_every_stretch(spark):
         1: [1], 2: [2], 3: [2], 4: [2], **{k: [1, 2] for k in range(10, 20)}}
     assert found[1][0][0]["score"] == 0.75 and (found[1][0][0]["start"], found[1][0][0]["end"]) == (50, 62)
 
+
+def test_benchmark_blocks_are_written_one_by_one(spark):
+    items = [(k, prose(330 + k, 40)) for k in range(8)]
+    docs = spark.createDataFrame([(1, f"{items[7][1]} {items[0][1]}"), (2, prose(9, 90)), (3, items[4][1])], SCHEMA)
+    matched = decontamination.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"), most_words=40)
+    found = rows(matched, "doc_id", "matches")
+    assert {i: [m["item_id"] for m in matches] for i, (matches,) in found.items()} == {1: [0, 7], 2: [], 3: [4]}
+    assert "EvalPython" not in matched._jdf.queryExecution().toString()  # no block's items are left in the plan
