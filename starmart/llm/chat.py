@@ -1,109 +1,128 @@
 """Chat formatting with one training example for each assistant turn.
 
-A formatted conversation is the concatenation of its turns' segments. The example of
-an assistant turn is the conversation up to and including that turn; the turns before
-are context, and the loss covers the reply alone. So each example is a prefix, and the
-formatted table keeps every segment once, with the example that it ends and the part
-under the loss: its size grows with the turns and not with their square, also where one
-conversation holds a large share of all turns. ``example_texts`` writes examples out.
-
-A segment is ``### role: text</turn>`` and a line break. In roles and texts a backslash
-stands after each backslash, ``#``, ``<`` and ``:``, so no text can hold a mark of the
-template, and ``unescaped`` gives the text back exactly.
+The example of an assistant turn is the whole conversation up to and including that
+turn; the turns before are context, and the loss covers the reply alone. Turns after
+the last reply are no example and get a row of their own, so no turn is lost. Every
+example repeats its context: the table grows with the square of a conversation's turns.
+
+A turn is written as ``### role: text</turn>`` and a line break. In roles and texts a
+backslash stands after each backslash, ``#``, ``<`` and ``:``, so no text can hold a mark
+of the template, and ``unescaped`` gives the text back exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starmart.sources.store import materialize
 
 OPEN, COLON, CLOSE = "### ", ": ", "</turn>\n"
-SEGMENT = r"(?s)^### ((?:[^:]|:\\)*+): (.*)</turn>\n$"
+ESCAPES = str.maketrans({mark: mark + "\\" for mark in "\\#<:"})
+ESCAPED = re.compile(r"([\\#<:])\\")
+BATCH_CHARS = 1 << 22
 
 
-def escaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"([\\#<:])", r"$1\\")
+def escaped(text: str) -> str:
+    return text.translate(ESCAPES)
 
 
-def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"([\\#<:])\\", "$1")
+def unescaped(text: str) -> str:
+    return ESCAPED.sub(r"\1", text)
 
 
-def format_turns(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                 text_col: str = "text", trained_role: str = "assistant") -> DataFrame:
-    """One row per turn: conversation, turn, ``segment``, ``position``, ``example``, ``loss_start``, ``loss_end``.
+def chat_examples(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
+                  text_col: str = "text", trained_role: str = "assistant") -> DataFrame:
+    """One row per assistant turn: conversation, ``example``, ``text``, ``loss_start``, ``loss_end``, ``closing``.
 
-    ``position`` numbers the turns of a conversation from 1, by turn; turns of the same
-    number are put in the order of role and text. ``example`` numbers its assistant turns
-    and is null for others. The loss covers the segment's characters from ``loss_start`` up
-    to ``loss_end``. Null roles and texts count as empty; turns without a conversation id
-    form one conversation. Other columns are left out.
-    """
-    text, role = (F.coalesce(F.col(c), F.lit("")) for c in (text_col, role_col))
-    trained = role == trained_role
-    begin = F.concat(F.lit(OPEN), escaped(role), F.lit(COLON))
-    parts = turns.select(
-        F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), role.alias("_role"), text.alias("_text"),
-        F.concat(begin, escaped(text), F.lit(CLOSE)).alias("segment"),
-        F.when(trained, F.char_length(begin)).alias("loss_start"),
-        F.when(trained, F.char_length(begin) + F.char_length(escaped(text))).alias("loss_end"),
-    )
-    order = Window.partitionBy("conversation").orderBy("turn", "_role", "_text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return parts.select(
-        "conversation", "turn", F.row_number().over(order).alias("position"),
-        F.when(F.col("loss_start").isNotNull(), F.count("loss_start").over(so_far)).alias("example"),
-        "segment", "loss_start", "loss_end",
-    )
-
-
-def example_texts(formatted: DataFrame, examples: DataFrame) -> DataFrame:
-    """Written-out examples: (conversation, example, text, loss_start, loss_end), the loss counted in the whole text.
-
-    ``examples`` (conversation, example) chooses them. An example is as long as the
-    conversation before it, so choose those that the model's context can hold.
+    ``example`` numbers the assistant turns of a conversation from 1, by turn; turns of the
+    same number are put in the order of role and text. The loss covers the characters of
+    ``text`` from ``loss_start`` up to ``loss_end``. Turns after the last reply form a row
+    without example and loss. The ``closing`` rows, which are the last example and that row,
+    hold each turn once. Null roles and texts count as empty; turns without a conversation
+    id form one conversation. Other columns are left out.
+
+    A conversation runs through one task, turn by turn from a sorted partition, and the
+    task holds its text so far.
     """
-    ends = formatted.join(examples, ["conversation", "example"]).select(
-        "conversation", "example", F.col("position").alias("_last"), "loss_start", "loss_end")
-    segments = formatted.select("conversation", "position", "segment")
-    context = ends.join(segments, "conversation").where(F.col("position") <= F.col("_last"))
-    joined = context.groupBy("conversation", "example", "loss_start", "loss_end").agg(
-        F.array_sort(F.collect_list(F.struct("position", "segment")))["segment"].alias("_parts"))
-    before = F.char_length(F.array_join(F.slice("_parts", 1, F.size("_parts") - 1), ""))
-    return joined.select(
-        "conversation", "example", F.array_join("_parts", "").alias("text"),
-        (before + F.col("loss_start")).alias("loss_start"), (before + F.col("loss_end")).alias("loss_end"))
-
-
-def read_turns(formatted: DataFrame) -> DataFrame:
-    """The turns again, parsed from the segments: conversation, position, role, text, trained, n_chars."""
-    part = lambda k: F.regexp_extract("segment", SEGMENT, k)
-    trained = F.substring(F.col("segment"), F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    return formatted.select(
-        "conversation", "position", unescaped(part(1)).alias("role"), unescaped(part(2)).alias("text"),
-        unescaped(trained).alias("trained"), F.char_length("segment").alias("n_chars"))
+    role, text = (F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((role_col, "role"), (text_col, "text")))
+    rows = turns.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), role, text)
+    rows = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text")
+    names = ["conversation", "example", "text", "loss_start", "loss_end", "closing"]
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        now, started = None, False
+        for batch in batches:
+            for conversation, role, text in zip(*[batch.column(c).to_pylist() for c in ("conversation", "role", "text")]):
+                if not started or conversation != now:
+                    if started:
+                        yield from ending(now, last, after)
+                    now, started = conversation, True
+                    number, context, after, last = 0, "", [], None
+                begin, body = f"{OPEN}{escaped(role)}{COLON}", escaped(text)
+                after.append(f"{begin}{body}{CLOSE}")
+                if role == trained_role:
+                    if last:
+                        yield now, *last, False
+                    context += "".join(after)
+                    end = len(context) - len(CLOSE)
+                    number, after = number + 1, []
+                    last = number, context, end - len(body), end
+        if started:
+            yield from ending(now, last, after)
+
+    def ending(conversation: object, last: tuple | None, after: list[str]) -> Iterator[tuple]:
+        if last:
+            yield conversation, *last, True
+        if after:
+            yield conversation, None, "".join(after), None, None, True
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, size = [], 0
+        for row in examples(batches):
+            out.append(row)
+            size += len(row[2])
+            if size >= BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in out], schema)
+                out, size = [], 0
+        if out:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in out], schema)
+
+    key = rows.schema["conversation"].dataType
+    schema = pa.schema(list(zip(names, [to_arrow_type(key), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()])))
+    return rows.mapInArrow(written, f"conversation {key.simpleString()}, example long, text string, loss_start long, loss_end long, closing boolean")
+
+
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn in an example's text."""
+    for turn in text.split(CLOSE)[:-1]:
+        role, _, body = turn[len(OPEN) :].partition(COLON)
+        yield unescaped(role), unescaped(body)
 
 
 def conversation_summaries(turns: DataFrame, **columns: str) -> DataFrame:
-    """Format ``turns``, store the formatted table, and sum up each conversation as read back from it."""
-    formatted = materialize(format_turns(turns, **columns), "formatted_conversations")
-    return conversation_digests(read_turns(formatted))
+    """Write the examples of ``turns``, and sum up each conversation as read back from them."""
+    return conversation_digests(materialize(chat_examples(turns, **columns), "chat_examples"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation of ``read_turns``: counts, and SHA-256 digests of its turns and of its trained text.
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Per conversation of ``chat_examples``: counts, and SHA-256 digests of its turns and of its trained text.
 
-    A digest needs all turns in order, so each conversation runs through one task, turn by
-    turn from a sorted partition; no conversation is held in memory.
+    ``formatted_chars`` counts all rows with their contexts. A digest needs all turns in
+    order, so each conversation runs through one task; of an example that isn't the last,
+    only the reply goes there.
     """
-    key = ["conversation", "position"]
-    rows = turns.repartition("conversation").sortWithinPartitions(*key)
+    reply = F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    rows = examples.select(
+        "conversation", "example", reply.alias("trained"), F.when(F.col("closing"), F.col("text")).alias("turns"),
+        F.char_length("text").alias("n_chars"))
+    rows = rows.repartition("conversation").sortWithinPartitions("conversation", F.col("example").asc_nulls_last())
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, started, out = None, False, []
@@ -112,17 +131,20 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             out.append((now, count, whole.hexdigest(), loss_chars, loss.hexdigest(), chars))
 
         for batch in batches:
-            for conversation, role, text, trained, size in zip(*[
-                batch.column(c).to_pylist() for c in ("conversation", "role", "text", "trained", "n_chars")
+            for conversation, trained, turns, size in zip(*[
+                batch.column(c).to_pylist() for c in ("conversation", "trained", "turns", "n_chars")
             ]):
                 if not started or conversation != now:
                     if started:
                         close()
                     now, started = conversation, True
                     count, loss_chars, chars, whole, loss = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
-                whole.update(f"{role}\n{text}\n".encode())
-                loss.update((trained or "").encode())
-                count, chars, loss_chars = count + 1, chars + size, loss_chars + len(trained or "")
+                for role, text in read_turns(turns or ""):
+                    whole.update(f"{role}\n{text}\n".encode())
+                    count += 1
+                reply = unescaped(trained or "")
+                loss.update(reply.encode())
+                chars, loss_chars = chars + size, loss_chars + len(reply)
             if out:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], schema)
                 out.clear()

@@ -88,9 +88,9 @@ def test_chat_examples(spark):
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").repartition(3)
     summed = rows(chat.conversation_summaries(table), "conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
     assert summed == plain.conversation_summaries(turns)
-    formatted = chat.format_turns(table)
-    chosen = spark.createDataFrame([(1, 2), (9, 1)], "conversation long, example long")
-    texts = {r["conversation"]: r for r in chat.example_texts(formatted, chosen).collect()}
+    examples = chat.chat_examples(table)
+    chosen = (F.col("conversation") == 1) & (F.col("example") == 2) | (F.col("conversation") == 9) & (F.col("example") == 1)
+    texts = {r["conversation"]: r for r in examples.where(chosen).collect()}
     assert texts[9]["text"] == "### user: turn 0</turn>\n### assistant: turn 1</turn>\n"
     assert texts[9]["text"][texts[9]["loss_start"]:texts[9]["loss_end"]] == "turn 1"
     long = texts[1]["text"]
@@ -98,6 +98,17 @@ def test_chat_examples(spark):
     assert chat.conversation_summaries(table.limit(0)).count() == 0
 
 
+def test_each_reply_is_written_with_its_whole_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "user", "f")]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").repartition(3)
+    a, b, c, d, e, f = (f"### {role}: {text}</turn>\n" for _, _, role, text in turns)
+    written = {(r["conversation"], r["example"]): r["text"] for r in chat.chat_examples(table).collect()}
+    assert written == {(1, 1): a + b, (1, 2): a + b + c + d, (1, None): e, (2, None): f}
+    sizes = rows(chat.conversation_summaries(table), "conversation", "formatted_chars")
+    assert sizes == {1: (len(a + b + a + b + c + d + e),), 2: (len(f),)}
+
+
 def test_text_statistics(spark):
     texts = ODD_TEXTS + ["a b c d e f g h a b c d e f g h i", "x " * 40, "same line\nsame line\n \nsame line \n", f"{prose(7, 25)} {prose(7, 25)}", prose(8, 19)]
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).withColumn("n_words", F.lit("other"))
