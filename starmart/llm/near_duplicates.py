@@ -9,7 +9,8 @@ into question. With 24 bands, a pair at similarity 0.8 is missed three times in
 Bands put many documents into one group where a text has many copies. No group is turned
 into pairs:
 
-1. Documents with equal sets become one class and go on as its smallest id.
+1. Documents with equal sets become one class. Classes go on under numbers of their own, as
+   different texts may share an id.
 2. In each group all classes are compared with two of them only. The sketches estimate the
    similarity, corrected for registers that agree by chance. For each class the three most
    alike that may reach the threshold are confirmed on the whole sets. Links join classes
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -62,6 +64,11 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield runs(words.hashes[a:b], b - a, seed=int(b - a)) if b > a else np.zeros(0, dtype=np.uint64)
 
 
+def digest(shingles: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart, as two longs."""
+    return struct.unpack("<qq", hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+
+
 def registers(shingles: np.ndarray) -> np.ndarray:
     """Leading zeros and mantissa of each bucket's smallest hash."""
     least = np.full(BUCKETS, 2**64 - 1, dtype=np.uint64)
@@ -98,10 +105,10 @@ def sketches(text: Column, length: int) -> Column:
             for shingles in shingle_sets(texts, length):
                 own = registers(shingles) if len(shingles) else np.zeros(BUCKETS, np.uint16)
                 sizes.append(len(shingles))
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                digests.append(digest(shingles))
                 kept.append(own.tobytes())
                 bands.append(own)
-            pairs = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+            pairs = np.array(digests, dtype=np.int64).reshape(-1, 2)
             keys = np.array(bands, dtype=np.uint16).reshape(-1, ROWS).copy().view(np.uint64).reshape(-1, BANDS)
             keys = mix(mix(keys) + number)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), signed(keys.ravel()))
@@ -132,29 +139,35 @@ def likely(pairs: DataFrame, classes: DataFrame, similarity: float, most: int =
 
 
 def by_id(texts: DataFrame) -> str:
-    """Write the texts that have an id as a table in buckets of ids, and return its name.
+    """Write the texts (doc, text) that have an id as a table in buckets of ids, and return its name.
 
     Whole sets are looked up twice; from buckets, each time only the ids looked for are shuffled.
     """
     spark = texts.sparkSession
     name, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.where(F.col("id").isNotNull()).repartition(buckets, "id")
-    dealt.write.bucketBy(buckets, "id").option("path", scratch_path(spark, name)).saveAsTable(name)
+    dealt = texts.where(F.col("doc").isNotNull()).repartition(buckets, "doc")
+    dealt.write.bucketBy(buckets, "doc").option("path", scratch_path(spark, name)).saveAsTable(name)
     return name
 
 
-def whole_sets(texts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
-    """(id, shingles) of the texts (id, text) with these ids."""
+def whole_sets(texts: DataFrame, classes: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """(id, shingles) of the classes with these ids, from the texts (doc, text) of their first documents."""
 
     @arrow_udf("binary")
-    def whole_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([shingles.tobytes() for shingles in shingle_sets(batch, length)], pa.binary())
+    def whole_set(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, d1, d2 in batches:
+            wanted = zip(d1.to_pylist(), d2.to_pylist())
+            # Another text of the same id has another digest.
+            yield pa.array([
+                shingles.tobytes() if digest(shingles) == pair else None for shingles, pair in zip(shingle_sets(texts, length), wanted)
+            ], pa.binary())
 
-    return materialize(texts.join(ids, "id").select("id", whole_set("text").alias("shingles")), "shingle_sets")
+    firsts = classes.select("id", "doc", "d1", "d2").join(ids, "id")
+    sets = texts.join(firsts, "doc").select("id", whole_set("text", "d1", "d2").alias("shingles"))
+    return materialize(sets, "shingle_sets").where(F.col("shingles").isNotNull())
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap by ``percent`` of their union or more."""
 
     @arrow_udf("boolean")
@@ -168,7 +181,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
 
     pairs = materialize(pairs.distinct(), "likely_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = whole_sets(texts, wanted, length)
+    sets = whole_sets(texts, classes, wanted, length)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return materialize(both.where(linked("set_a", "set_b")).select("a", "b").distinct(), "links")
 
@@ -293,7 +306,7 @@ def remaining_links(groups: DataFrame, classes: DataFrame, labels: DataFrame, te
         return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}) if found else None
 
     likely_rows = materialize(by_block(rows, with_partner, ddl(rows)), "block_members")
-    sets = whole_sets(texts, likely_rows.select("id").distinct(), length)
+    sets = whole_sets(texts, classes, likely_rows.select("id").distinct(), length)
     return materialize(by_block(likely_rows.join(sets, "id"), confirm, "a long, b long").distinct(), "links")
 
 
@@ -318,13 +331,20 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     kept. Texts without words are linked with nothing. Rows without an id have no component
     and are kept. Rows that share an id are judged each by its own text.
     """
+    return judged(docs, text_col, id_col, shingle_words, percent).select(
+        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), "component_id", "kept")
+
+
+def judged(docs: DataFrame, text_col: str, id_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """Per row of ``docs``: doc, text_hash, n, component_id and kept."""
     similarity = percent / 100
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    measured = materialize(texts.withColumn("s", sketches(F.col("text"), shingle_words)).select("id", "s.*"), "sketches")
-    sets = measured.where((F.col("n") > 0) & F.col("id").isNotNull())
-    classes = materialize(sets.groupBy("d1", "d2").agg(F.min(F.struct("id", "n", "sketch", "bands")).alias("first")).select(
-        "d1", "d2", "first.*"), "classes")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    sketched = texts.withColumns({"s": sketches(F.col("text"), shingle_words), "text_hash": F.xxhash64("text")})
+    measured = materialize(sketched.select("doc", "text_hash", "s.*"), "sketches")
+    sets = measured.where((F.col("n") > 0) & F.col("doc").isNotNull())
+    firsts = sets.groupBy("d1", "d2").agg(F.min(F.struct("doc", "n", "sketch", "bands")).alias("first"))
+    classes = materialize(firsts.select(F.monotonically_increasing_id().alias("id"), "d1", "d2", "first.*"), "classes")
     bands = classes.select("id", F.posexplode("bands").alias("number", "band")).distinct()
     # One centre is the same in most groups of a cluster, the other one changes from band to band.
     order = F.struct(F.xxhash64("band", "id").alias("h"), F.col("id").alias("id"))
@@ -333,26 +353,29 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     groups = materialize(bands.join(centres, "band"), "band_groups")
     stars = groups.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(F.col("a") != F.col("b")).distinct()
     table = by_id(texts)
-    links = confirmed(likely(stars, classes, similarity), spark.table(table), shingle_words, percent)
+    links = confirmed(likely(stars, classes, similarity), classes, spark.table(table), shingle_words, percent)
     labels = components(links)
     more = remaining_links(groups.select("band", "number", "id"), classes, labels, spark.table(table), shingle_words, percent)
     spark.sql(f"DROP TABLE `{table}`")  # the name alone; its files stay with the other scratch tables
     if not more.isEmpty():
         labels = components(links.union(more))
-    same = classes.select(F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("id").alias("_class"))
-    named = measured.select("id", "n", "d1", "d2").join(
-        same, (F.col("d1") == F.col("_d1")) & (F.col("d2") == F.col("_d2")) & (F.col("n") > 0) & F.col("id").isNotNull(), "left")
-    named = named.join(labels.select(F.col("id").alias("_linked"), "component"), F.col("_class") == F.col("_linked"), "left")
-    component = F.coalesce("component", "_class", "id")
+    own = F.struct("doc", "d1", "d2")
+    linked = labels.join(classes.select("id", own.alias("own")), "id")
+    heads = materialize(linked.groupBy("component").agg(F.min("own").alias("head")), "component_heads")
+    heads = labels.join(heads, "component").select("id", "head")
+    same = classes.select("id", "d1", "d2", own.alias("own")).join(heads, "id", "left").select(
+        F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.coalesce("head", "own").alias("head"))
+    named = measured.select("doc", "text_hash", "n", "d1", "d2").join(
+        same, (F.col("d1") == F.col("_d1")) & (F.col("d2") == F.col("_d2")) & (F.col("n") > 0) & F.col("doc").isNotNull(), "left")
     return named.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-        (component.isNull() | (component == F.col("id"))).alias("kept"))
+        "doc", "text_hash", "n", F.coalesce("head.doc", "doc").alias("component_id"),
+        (F.col("head").isNull() | (F.col("head") == own)).alias("kept"))
 
 
 def keep_first(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", shingle_words: int = 5,
                percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, unchanged; of repeated rows one stays."""
-    judged = near_duplicates(docs, text_col, id_col, shingle_words, percent)
-    gone = judged.where(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct()
-    left = docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
-    return left.dropDuplicates()
+    verdicts = judged(docs, text_col, id_col, shingle_words, percent)
+    gone = verdicts.where(~F.col("kept")).select(F.col("doc").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
+    same = (F.col(id_col) == F.col("_gone")) & (F.xxhash64(text_col) == F.col("_gone_text"))
+    return docs.join(gone, same, "left_anti").dropDuplicates()

@@ -168,3 +168,13 @@ def test_benchmark_blocks_are_written_one_by_one(spark):
     found = rows(matched, "doc_id", "matches")
     assert {i: [m["item_id"] for m in matches] for i, (matches,) in found.items()} == {1: [0, 7], 2: [], 3: [4]}
     assert "EvalPython" not in matched._jdf.queryExecution().toString()  # no block's items are left in the plan
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    first, clean, other = prose(340, 200), prose(341, 200), prose(342, 200)
+    docs = spark.createDataFrame([
+        (1, first), (2, edited(first, 100)), (2, clean), (3, edited(clean, 100)), (4, other), (4, edited(other, 100))], SCHEMA)
+    left = {(r["doc_id"], r["text"]) for r in near_duplicates.keep_first(docs).collect()}
+    assert {(1, first), (2, clean)} < left and len(left) == 3  # and one of the two texts of id 4
+    found = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False), (4, 4, True), (4, 4, False)}
