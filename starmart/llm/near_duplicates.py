@@ -4,7 +4,8 @@ A document's set holds the hashes of its distinct shingles. A sketch has one reg
 bucket; each bucket hashes the set in its own way and keeps of the smallest value only the
 number of leading zeros and ten bits after them. Registers of two documents agree about as
 often as their sets overlap, so documents that agree in a whole band of four registers come
-into question. With 24 bands, a pair at similarity 0.8 is missed three times in a million.
+into question. With 24 bands, a pair at similarity 0.8 is missed three times in a million;
+the bound on estimates in steps 2 and 3 adds a hundredth of that.
 
 Bands put many documents into one group where a text has many copies. No group is turned
 into pairs:
@@ -89,8 +90,8 @@ def estimated_similarity(agreeing: np.ndarray, size_a: np.ndarray, size_b: np.nd
 
 
 def least_estimate(similarity: float) -> float:
-    """Four standard errors below ``similarity``: pairs that are similar enough stay above."""
-    return similarity - 4 * math.sqrt(similarity * (1 - similarity) / BUCKETS)
+    """Six standard errors below ``similarity``: at 0.8, four pairs in a hundred million fall below."""
+    return similarity - 6 * math.sqrt(similarity * (1 - similarity) / BUCKETS)
 
 
 def sketches(text: Column, length: int) -> Column:

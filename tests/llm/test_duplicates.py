@@ -1,5 +1,6 @@
 """Near duplicates, repeated lines, repeated passages and benchmark leaks against plain Python."""
 
+import math
 import random
 
 import pytest
@@ -178,3 +179,9 @@ def test_different_texts_under_one_id_are_judged_apart(spark):
     assert {(1, first), (2, clean)} < left and len(left) == 3  # and one of the two texts of id 4
     found = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False), (4, 4, True), (4, 4, False)}
+
+
+def test_similar_pairs_stay_above_the_least_estimate():
+    buckets, least = near_duplicates.BUCKETS, near_duplicates.least_estimate(0.8)
+    below = [k for k in range(buckets + 1) if near_duplicates.estimated_similarity(k / buckets, 100.0, 100.0) < least]
+    assert sum(math.comb(buckets, k) * 0.8**k * 0.2 ** (buckets - k) for k in below) < 1e-7
