@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, lines, near_duplicates, quality, secrets, substrings, tokens, warc
+from starmart.llm import (
+    bpe, decontamination, lines, near_duplicates, quality, secrets, sentence_pieces, substrings, tokens, warc, whitening,
+)
 from starmart.sources.tables import table_path
 
 CONTEXT_TOKENS = 1024
@@ -94,3 +96,23 @@ def document_passages_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document, how many went as repeated passages, and a digest of the text left."""
     return substrings.remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", _hex(F.col("text")).alias("kept_sha256"))
+
+
+def piece_bpe_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text decoded from them."""
+    encoded = _documents(spark, data_dir).select("doc_id", sentence_pieces.encode(F.col("text"), piece_bpe_path()).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _hex(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _hex(sentence_pieces.decode(F.col("ids"), piece_bpe_path())).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding, one row per embedding and component."""
+    whole = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    rows = whole.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")

@@ -138,3 +138,20 @@ def conversation_summaries(turns, trained="assistant"):
         loss = "".join(text for role, text in own if role == trained)
         out[conversation] = len(own), sha("".join(f"{r}\n{t}\n" for r, t in own)), len(loss), sha(loss)
     return out
+
+
+def periodic_runs(text, least_words=24):
+    """([(start, length, period)], text without repeats), by going through all periods."""
+    words, found = WORD.findall(text or ""), {}
+    for q in range(1, len(words) // 3 + 1):
+        start = 0
+        while start + q < len(words):
+            end = start
+            while end + q < len(words) and words[end] == words[end + q]:
+                end += 1
+            if end > start and end + q - start >= max(least_words, 3 * q):
+                found.setdefault((start, end + q - start), q)
+            start = end + 1
+    runs = sorted((s, n, q) for (s, n), q in found.items())
+    gone = {k for s, n, q in runs for k in range(s + q, s + n)}
+    return runs, " ".join(w for k, w in enumerate(words) if k not in gone)
