@@ -6,9 +6,10 @@ document id. A new batch of documents adds a run of its own to the lowest level.
 When a level holds ``fanout`` runs, they are merged into one run of the next level,
 so each key is rewritten once per level, however many batches come.
 
-A batch's documents lose the lines that an anti-join against the runs doesn't let
-through: lines found in ``least_documents`` documents or more, except in the largest
-document that holds them.
+Whether a line goes depends on all documents that hold it, later ones included. So all
+batches add their lines first. Then each batch is anti-joined with what the runs know as
+repeated: lines found in ``least_documents`` documents or more don't pass, except in the
+largest document that holds them. Only keys and line numbers are moved for this.
 """
 
 from __future__ import annotations
@@ -36,14 +37,16 @@ def hashed(key: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, text_col: str, id_col: str, least_length: int) -> DataFrame:
-    """One row per document id and distinct line key of ``least_length`` characters or more.
+    """One row per line whose key has ``least_length`` characters or more: id, version of the text, place and key.
 
     Documents without an id are not counted and lose nothing.
     """
     keys = F.transform(F.split(F.col(text_col), "\n", -1), line_key)
-    long = F.transform(F.filter(keys, lambda k: F.char_length(k) >= least_length), hashed)
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(F.array_distinct(long)).alias("line"))
-    return rows.select("id", "line.*")
+    long = F.filter(F.transform(keys, lambda k, at: F.when(F.char_length(k) >= least_length, F.struct(
+        at.alias("at"), hashed(k).alias("of")))), lambda line: line.isNotNull())
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.explode(long).alias("line"))
+    return rows.select("id", "version", "line.at", "line.of.*")
 
 
 class LineRuns:
@@ -65,7 +68,7 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add the lines of a batch of new documents (``document_lines``), then compact full levels."""
-        self._write(lines.distinct().select(*KEY, F.lit(1).cast("long").alias("documents"), F.col("id").alias("largest")), 0)
+        self._write(lines.select("id", *KEY).distinct().select(*KEY, F.lit(1).cast("long").alias("documents"), F.col("id").alias("largest")), 0)
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
@@ -86,6 +89,20 @@ def batch_edges(docs: DataFrame, id_col: str, batches: int) -> list:
     return sorted(set(docs.agg(F.percentile_approx(id_col, shares, 1000)).collect()[0][0] or []))
 
 
+def passing(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``lines`` of a batch that are not ``known`` as repeated, or lie in the largest document with them."""
+    same = [F.col(c) == F.col(f"_{c}") for c in KEY]
+    return lines.join(known.select(*[F.col(c).alias(f"_{c}") for c in KEY], "largest"), [*same, F.col("id") != F.col("largest")], "left_anti")
+
+
+def without_places(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the places ``gone`` (ascending), put together from the stretches between."""
+    edges = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))
+    stretches = F.transform(gone, lambda at, k: F.slice(lines, F.get(edges, k) + 2, at - F.get(edges, k) - 1))
+    last = F.get(edges, F.size(gone))
+    return F.concat(F.flatten(stretches), F.slice(lines, last + 2, F.size(lines) - last - 1))
+
+
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", least_documents: int = 5,
                         least_length: int = 40, batches: int = 4) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and the columns n_lines and n_dropped.
@@ -98,19 +115,22 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "
     batch = reduce(lambda total, edge: total + (F.col("id") > edge).cast("int"), edges, F.lit(0))
     lines = document_lines(docs, text_col, id_col, least_length).withColumn("batch", batch)
     lines = materialize(lines, "document_lines", partition_by=["batch"])
+    arrived = [lines.where(F.col("batch") == number) for number in range(len(edges) + 1)]
     runs = LineRuns(docs.sparkSession)
-    for number in range(len(edges) + 1):
-        runs.add(lines.where(F.col("batch") == number).select("id", *KEY))
+    for rows in arrived:
+        runs.add(rows)
     known = materialize(runs.repeated(least_documents), "repeated_lines")
-    # A line goes if its key is known as repeated and another document is the largest to hold it.
-    gone = lines.select("id", *KEY).distinct().join(known, KEY).where(F.col("id") != F.col("largest"))
-    gone = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct(*KEY)).alias("_gone"))
-    split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    kept = F.when(F.col("_gone").isNull(), split).otherwise(
-        F.filter(split, lambda line: ~F.array_contains(F.col("_gone"), hashed(line_key(line)))))
+    kept = reduce(DataFrame.unionByName, [passing(rows, known) for rows in arrived])
+    kept = kept.groupBy(F.col("id").alias("_id"), F.col("version").alias("_of")).agg(F.collect_set("at").alias("_kept"))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
-    joined = docs.join(gone, F.col(id_col) == F.col("_id"), "left").select(
-        *others, F.size(split).cast("long").alias("n_lines"), kept.alias("_kept"))
-    done = joined.withColumns({
-        "n_dropped": F.col("n_lines") - F.size("_kept"), text_col: F.array_join("_kept", "\n")}).drop("_kept")
+    joined = docs.join(kept, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_of")), "left").select(
+        *others, F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("_lines"), "_kept", F.col(id_col).isNotNull().alias("_counts"))
+    # Long lines that did not pass; shorter ones were never asked.
+    places = F.filter(F.transform("_lines", lambda line, at: F.when(F.char_length(line_key(line)) >= least_length, at)), lambda at: at.isNotNull())
+    none = F.array().cast("array<int>")
+    gone = F.when(F.col("_counts"), F.array_except(places, F.coalesce("_kept", none))).otherwise(none)
+    marked = joined.withColumn("_gone", gone)
+    done = marked.withColumns({
+        "n_lines": F.size("_lines").cast("long"), "n_dropped": F.size("_gone").cast("long"),
+        text_col: F.array_join(F.when(F.size("_gone") == 0, F.col("_lines")).otherwise(without_places(F.col("_lines"), F.col("_gone"))), "\n")})
     return done.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

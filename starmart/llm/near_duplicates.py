@@ -29,7 +29,6 @@ from __future__ import annotations
 import hashlib
 import math
 import struct
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +38,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.arrow_text import Words, mix, runs, separators, signed, slices
-from starmart.session import scratch_path
 from starmart.sources.store import materialize
 
 SPACE = separators()
@@ -47,6 +45,7 @@ BANDS, ROWS = 24, 4
 BUCKETS = BANDS * ROWS
 MANTISSA = 10
 BLOCK = 512  # classes of a group that are compared at once
+MOST_SENT = 1_000_000  # classes in question, of about 40 bytes, that are sent to all tasks
 FACTORS = np.random.default_rng(20230607).integers(1, 2**63, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -139,18 +138,6 @@ def likely(pairs: DataFrame, classes: DataFrame, similarity: float, most: int =
     return best.select("a", F.explode("best.b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def by_id(texts: DataFrame) -> str:
-    """Write the texts (doc, text) that have an id as a table in buckets of ids, and return its name.
-
-    Whole sets are looked up twice; from buckets, each time only the ids looked for are shuffled.
-    """
-    spark = texts.sparkSession
-    name, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.where(F.col("doc").isNotNull()).repartition(buckets, "doc")
-    dealt.write.bucketBy(buckets, "doc").option("path", scratch_path(spark, name)).saveAsTable(name)
-    return name
-
-
 def whole_sets(texts: DataFrame, classes: DataFrame, ids: DataFrame, length: int) -> DataFrame:
     """(id, shingles) of the classes with these ids, from the texts (doc, text) of their first documents."""
 
@@ -163,12 +150,14 @@ def whole_sets(texts: DataFrame, classes: DataFrame, ids: DataFrame, length: int
                 shingles.tobytes() if digest(shingles) == pair else None for shingles, pair in zip(shingle_sets(texts, length), wanted)
             ], pa.binary())
 
-    firsts = classes.select("id", "doc", "d1", "d2").join(ids, "id")
+    firsts = materialize(classes.join(ids, "id").select("id", "doc", "d1", "d2"), "classes_in_question")
+    if firsts.count() <= MOST_SENT:  # then the texts need not be moved
+        firsts = F.broadcast(firsts)
     sets = texts.join(firsts, "doc").select("id", whole_set("text", "d1", "d2").alias("shingles"))
     return materialize(sets, "shingle_sets").where(F.col("shingles").isNotNull())
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap by ``percent`` of their union or more."""
 
     @arrow_udf("boolean")
@@ -180,10 +169,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: in
             out.append(100 * common >= percent * (len(one) + len(two) - common))
         return pa.array(out, pa.bool_())
 
-    pairs = materialize(pairs.distinct(), "likely_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = whole_sets(texts, classes, wanted, length)
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    both = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return materialize(both.where(linked("set_a", "set_b")).select("a", "b").distinct(), "links")
 
 
@@ -284,7 +270,7 @@ def by_block(rows: DataFrame, work, schema: str) -> DataFrame:
     return rows.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(run, schema)
 
 
-def remaining_links(groups: DataFrame, classes: DataFrame, labels: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def remaining_links(groups: DataFrame, classes: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components that share a group of ``groups`` (band, number, id)."""
     named = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = named.groupBy("band").agg(
@@ -307,7 +293,6 @@ def remaining_links(groups: DataFrame, classes: DataFrame, labels: DataFrame, te
         return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}) if found else None
 
     likely_rows = materialize(by_block(rows, with_partner, ddl(rows)), "block_members")
-    sets = whole_sets(texts, classes, likely_rows.select("id").distinct(), length)
     return materialize(by_block(likely_rows.join(sets, "id"), confirm, "a long, b long").distinct(), "links")
 
 
@@ -353,11 +338,10 @@ def judged(docs: DataFrame, text_col: str, id_col: str, shingle_words: int, perc
     centres = centres.where(F.col("members") > 1)
     groups = materialize(bands.join(centres, "band"), "band_groups")
     stars = groups.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(F.col("a") != F.col("b")).distinct()
-    table = by_id(texts)
-    links = confirmed(likely(stars, classes, similarity), classes, spark.table(table), shingle_words, percent)
+    sets = whole_sets(texts, classes, groups.select("id").distinct(), shingle_words)
+    links = confirmed(likely(stars, classes, similarity), sets, percent)
     labels = components(links)
-    more = remaining_links(groups.select("band", "number", "id"), classes, labels, spark.table(table), shingle_words, percent)
-    spark.sql(f"DROP TABLE `{table}`")  # the name alone; its files stay with the other scratch tables
+    more = remaining_links(groups.select("band", "number", "id"), classes, labels, sets, percent)
     if not more.isEmpty():
         labels = components(links.union(more))
     own = F.struct("doc", "d1", "d2")
@@ -376,7 +360,10 @@ def judged(docs: DataFrame, text_col: str, id_col: str, shingle_words: int, perc
 def keep_first(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", shingle_words: int = 5,
                percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, unchanged; of repeated rows one stays."""
-    verdicts = judged(docs, text_col, id_col, shingle_words, percent)
-    gone = verdicts.where(~F.col("kept")).select(F.col("doc").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
-    same = (F.col(id_col) == F.col("_gone")) & (F.xxhash64(text_col) == F.col("_gone_text"))
-    return docs.join(gone, same, "left_anti").dropDuplicates()
+    verdicts = materialize(judged(docs, text_col, id_col, shingle_words, percent), "verdicts")
+    named = verdicts.select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), "kept")
+    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_hash"))
+    kept = docs.join(named.where(~F.col("kept")).distinct(), same, "left_anti")
+    # Only rows that may be repeated are compared as a whole.
+    again = named.groupBy("_doc", "_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates())

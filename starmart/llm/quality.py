@@ -247,20 +247,26 @@ def _pruned(rows: DataFrame, rule: Rule, within, least_precision: float, least_c
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                     label_col: str = "quality", keep: list[str] | None = None) -> DataFrame:
+                     label_col: str = "quality", keep: list[str] | None = None, most_labelled: int = 200_000) -> DataFrame:
     """``keep`` columns of ``docs`` (default: all but the text), text statistics, base_failed, rule and kept.
 
     ``labels`` says which documents are good (1) or not (0); rules are learned from them.
     ``rule`` is the number of the first learned rule that the text meets, or null. A
     document is kept if it passes the base limits and meets no rule. Repeated, missing and
     contradicting labels only add or take weight.
+
+    Labelled documents are measured first, apart from the others: up to ``most_labelled``
+    labels, chosen by a hash of the id. They are few enough to be sent to the documents, so
+    no text is moved or written for learning.
     """
     keep = [c for c in docs.columns if c != text_col] if keep is None else keep
-    measured = materialize(text_statistics(docs.withColumn("_id", F.col(id_col)), text_col, ["_id", *keep]), "text_statistics")
     taught = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_of"), F.col(label_col).alias("_label"))
-    rules = learn_rules(
-        measured.select("_id", *STATISTICS).where(~base_failed()).join(taught, F.col("_id") == F.col("_of")), "_label")
-    judged = measured.drop("_id").withColumns({"base_failed": base_failed(), "rule": verdict(rules)})
+    taught = taught.orderBy(F.xxhash64("_of"), "_of", "_label").limit(most_labelled)
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    labelled = texts.join(F.broadcast(taught), F.col("_id") == F.col("_of"))
+    measured = materialize(text_statistics(labelled, "_text", ["_label"]), "labelled_documents")
+    rules = learn_rules(measured.where(~base_failed()), "_label")
+    judged = text_statistics(docs, text_col, keep).withColumns({"base_failed": base_failed(), "rule": verdict(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 

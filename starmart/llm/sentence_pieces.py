@@ -56,7 +56,7 @@ def model_file(path: str):
 class Encoder:
     """Encodes as the library's ``encode(text)`` without begin or end ids."""
 
-    def __init__(self, model_path: str, most_fragments: int = 1 << 20):
+    def __init__(self, model_path: str, most_fragments: int = 1 << 18):
         from ahocorasick import Automaton
 
         model = model_file(model_path)

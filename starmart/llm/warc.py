@@ -1,8 +1,9 @@
 """Web pages in WARC archives, compressed record by record with a shared dictionary.
 
 Each archive is a ``.warc.zst`` file: first a skippable frame with a Zstandard dictionary
-made from the archive's own first records, then every record as a frame of its own. So a
-reader can start at any record, and small pages still compress well.
+made from the archive's own first records (if they are too few to learn from, it holds them as
+they are), then every record as a frame of its own. So a reader can start at any record, and
+small pages still compress well.
 
 Pages of equal content are stored once: the page with the smallest id is a response, the
 others are revisits that refer to it.
@@ -79,16 +80,12 @@ def write_archive(out, records: Iterator[bytes], level: int) -> tuple[int, int]:
         size += len(entry)
         if size >= SAMPLE_BYTES:
             break
-    dictionary = None
-    if len(sample) >= 16:
-        try:
-            dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, max(1024, size // 10)), sample, k=200, d=8)
-        except zstandard.ZstdError:  # too few or too uniform records to learn from
-            dictionary = None
-    written = count = 0
-    if dictionary:
-        content = dictionary.as_bytes()
-        written += out.write(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
+    try:
+        dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, max(1024, size // 10)), sample, k=200, d=8)
+    except zstandard.ZstdError:  # too few or too uniform records to learn from: they are the dictionary themselves
+        dictionary = zstandard.ZstdCompressionDict(b"".join(sample)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content, count = dictionary.as_bytes(), 0
+    written = out.write(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
     compressor = zstandard.ZstdCompressor(level=level, dict_data=dictionary)
     for part in (sample, records):
         for entry in part:

@@ -113,8 +113,8 @@ def test_repeated_passages(spark):
     texts += [(70, f"{prose(30, 40_000)} {shared}"), (71, prose(30, 40_000))]
     docs = spark.createDataFrame(texts, SCHEMA).repartition(4)
     expected = plain.kept_passages(texts)
-    for cells in (1 << 40, 3):  # with three cells nearly all windows come into question, and none is lost
-        got = rows(substrings.remove_repeated_passages(docs, cells=cells), "doc_id", "n_words", "n_removed", "text")
+    for width in (None, 3):  # with three cells nearly all windows come into question, and none is lost
+        got = rows(substrings.remove_repeated_passages(docs, width=width), "doc_id", "n_words", "n_removed", "text")
         assert got == expected
 
 

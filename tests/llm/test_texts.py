@@ -1,7 +1,9 @@
 """Tokens, secrets, archives, chat formatting, quality rules and the whole pipeline on small made-up rows."""
 
+import io
 import os
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,46 @@ def test_secret_spans(spark):
     assert named == [random_text]  # found through the name that it is passed on to
 
 
+@pytest.mark.parametrize("text", [
+    'credential: str = "{}"', "credential: |\n  {}\n", 'credential = """{}"""', 'user, credential = "bob", "{}"', 'credential = "{}\\"q"',
+    '{{"user": "bob", "credential": "{}"}}', "CREDENTIAL={}", "const dbCredential: string = '{}';", 'credential = (\n  "{}"\n)',
+    'a = "{}"\nb = a\ncredential = b', "# credential: {}", "x" * 300 + '_credential = "{}"', 'a = credential = decode(r"{}")'])
+def test_assignments_of_many_forms(text):
+    secret = "kP3x9Qz7LmT2vB8w"  # made up
+    text = text.format(secret)
+    at = text.index(secret)
+    assert ("literal", at) in [span[:2] for span in secrets.secret_spans(text)]
+    assert not secrets.secret_spans(text.replace("credential", "colour").replace("CREDENTIAL", "COLOUR").replace("Credential", "Colour"))
+
+
+def test_best_names_reach_literals_as_a_search_from_each_does():
+    rng = random.Random(3)
+    names = ["a", "b", "token", "pwd", "key", "c", "d", "secret_key", "e"]
+    for _ in range(300):
+        pairs = [(rng.choice(names), rng.choice(names)) for _ in range(rng.randrange(1, 12))]
+        first = rng.choice(names)
+        text = f'{first} = "x1"\n' + "\n".join(f"{to} = {of}" for to, of in pairs)
+        reached = {first}
+        while more := {to for to, of in pairs if of in reached} - reached:
+            reached |= more
+        best = max(map(secrets.name_score, reached))
+        assert [secrets.name_score(name) for name, literal, _ in secrets.assigned_literals(text) if literal == "x1"] == [best]
+
+
+def test_long_chains_of_names_take_no_longer_for_each():
+    chain = "\n".join(f"n{k + 1} = n{k}" for k in range(30_000))
+    found = secrets.secret_spans(f'n0 = "kP3x9Qz7LmT2vB8w"\n{chain}\npassword_hash = n30000')  # made up
+    assert ("literal", 6, 22) in found
+
+
+def test_an_archive_of_one_record_has_a_dictionary():
+    out = io.BytesIO()
+    entry = warc.record(1, None, b"<p>x</p>", "d", None, "1970-01-01T00:00:00Z")
+    assert warc.write_archive(out, iter([entry]), 3)[0] == 1
+    assert struct.unpack("<I", out.getvalue()[:4])[0] == warc.DICTIONARY_MAGIC
+    assert list(warc.frames(io.BytesIO(out.getvalue()))) == [entry]
+
+
 def test_archives_round_trip(spark):
     page = f"<html>{prose(2, 60)}</html>\r\n\r\n"
     pages = [(k, f"http://a.test/{k}?q=é\n", page if k % 3 else f"{page}{k}") for k in range(60)]
