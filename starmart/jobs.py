@@ -23,7 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
-from starmart.plans import build, changes, extras, forecast, insights, loss_model, namesakes, publish, quality, rollups, staging_reports
+from starmart.plans import (
+    build, changes, extras, forecast, history, insights, loss_model, namesakes, publish, quality, rollups, similar_names, staging_reports,
+    summaries,
+)
 from starmart.plans import kpis_basic as basic
 from starmart.plans import kpis_intermediate as inter
 from starmart.plans import kpis_windows as windows
@@ -39,6 +42,7 @@ from starmart.sources.tables import read_order_line_changes, read_order_line_tex
 from starmart.streaming import changes as change_streams
 from starmart.streaming.common import table_stream
 from starmart.streaming.landing import land_stream_to_end
+from starmart.streaming.visits import EVENT_SCHEMA, visits_stream_to_end
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
@@ -107,7 +111,7 @@ CODE_DIGEST = _code_digest()
 
 
 #: Streams keep their progress across code changes; raise this when stored state or output changes form.
-STREAM_STATE = "state3"
+STREAM_STATE = "state4"
 
 
 def _location_digest(data_dir: str) -> str:
@@ -604,3 +608,42 @@ def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category and month: a backtest of the last twelve months and the next twelve."""
     return forecast.sales_forecast(warehouse(spark, data_dir))
+
+
+# Past states, repaired lines and totals for many questions
+def sales_by_valid_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and segment: lines and revenue by the segment valid on the order day, and by the latest one."""
+    return history.sales_by_valid_segment(read_order_lines(spark, data_dir), warehouse(spark, data_dir).cleaned)
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order line, with the time from and up to which it held."""
+    return history.order_line_history(warehouse(spark, data_dir).kept, read_order_line_changes(spark, data_dir))
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined lines, build the warehouse with them, and return them."""
+    return history.recover_quarantined_lines(
+        warehouse(spark, data_dir).cleaned, job_location(spark, data_dir, "recovered"), f"starmart_recovered_{_location_digest(data_dir)}")
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders, revenue and profit for every mix of category, region and order year, with all subtotals."""
+    return summaries.sales_cube(warehouse(spark, data_dir))
+
+
+def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers for every span of months, from one stored sketch per month."""
+    store = TableStore(spark, job_location(spark, data_dir, "monthly_customers"))
+    return summaries.approx_customers_by_period(store.replace("sketches", summaries.monthly_customer_sketches(warehouse(spark, data_dir))))
+
+
+def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customer ids in one place whose names differ by two characters or less."""
+    return similar_names.similar_customer_names(read_order_lines(spark, data_dir))
+
+
+def stream_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user of the web shop with their purchases, put together as events stream in."""
+    root = job_location(spark, data_dir, "stream_shop_visits", STREAM_STATE)
+    return visits_stream_to_end(table_stream(spark, data_dir, "events", EVENT_SCHEMA), TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")

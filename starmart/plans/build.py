@@ -6,9 +6,10 @@ dimensions and the fact before making all five current. A failed check
 raises and leaves the previous tables untouched.
 
 ``fact_layout`` stores the fact partitioned by order year (NULL dates in a
-partition of their own), range-clustered and sorted on order_id inside each
-year so order lookups skip files by their min/max statistics, with parquet
-bloom filters on the customer, product and place keys for point lookups.
+partition of their own). Inside a year, rows are clustered along a curve through
+customer, product, place and order id, so a lookup by any of the four skips files
+and row groups by their min/max statistics; parquet bloom filters on the first
+three settle what is left.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.curve import curve_position
 from starmart.plans.cleaning import clean_order_lines, kept_lines
 from starmart.plans.constraints import validate
 from starmart.plans.warehouse import (
@@ -29,6 +31,7 @@ from starmart.session import scratch_path
 from starmart.sources.store import TableStore, materialize
 
 LAYOUT_COLUMN = "order_year"
+CURVE_COLUMN = "_curve"
 LOOKUP_COLUMNS = ["customer_id", "product_id", "geo_id"]
 FACT_WRITE_OPTIONS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in LOOKUP_COLUMNS}
 
@@ -38,12 +41,12 @@ def with_layout_column(fact: DataFrame) -> DataFrame:
 
 
 def fact_layout_plan(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The fact with its year column, range-partitioned and sorted for writing."""
+    """The fact with its year column, clustered by all lookup columns for writing."""
     spark = fact.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = with_layout_column(fact)
-    keys = [F.col(LAYOUT_COLUMN).asc_nulls_last(), F.col("order_id").asc_nulls_last(), F.col("row_id").asc()]
-    return laid.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid = with_layout_column(fact).withColumn(CURVE_COLUMN, curve_position(fact, [*LOOKUP_COLUMNS, "order_id"]))
+    keys = [F.col(LAYOUT_COLUMN).asc_nulls_last(), F.col(CURVE_COLUMN).asc(), F.col("order_id").asc_nulls_last(), F.col("row_id").asc()]
+    return laid.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop(CURVE_COLUMN)
 
 
 def write_fact_layout(fact: DataFrame, location: str, name: str = "fact_sales") -> DataFrame:

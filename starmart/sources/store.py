@@ -125,11 +125,11 @@ class TableStore:
         log = self._log()
         return [] if log is None else [row.asDict() for row in log.where(F.col("table") == name).orderBy("batch_id").collect()]
 
-    def append(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, name: str, df: DataFrame, batch_id: int, sort_within: list[str] | None = None) -> DataFrame:
         """Add a batch's rows to ``name`` unless they are in it; return the batch's rows as stored."""
         info = next((b for b in self.batches(name) if b["batch_id"] == batch_id), None)
         if info is None:
-            info = self.stage(name, df, version=f"b{batch_id:012d}")
+            info = self.stage(name, df, version=f"b{batch_id:012d}", sort_within=sort_within)
             self.commit(name, {**info, "batch_id": batch_id})
         return self.spark.read.schema(df.schema).parquet(info["path"])
 
