@@ -275,4 +275,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col
     """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged, whatever other columns they have."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     whole = docs.select(row.alias("_row"), F.col(text_col).alias("_text"), F.col(id_col).alias(id_col))
-    return quality_verdicts(whole, labels, "_text", id_col, label_col, ["_row"]).where("kept").select("_row.*")
+    judged = quality_verdicts(whole, labels, "_text", id_col, label_col, ["_row"])
+    # A filter moved down would repeat all statistics in one expression; it can't pass a number given to each row.
+    numbered = judged.select("_row", "kept", F.monotonically_increasing_id().alias("_number"))
+    return numbered.where(F.col("kept") & (F.col("_number") >= 0)).select("_row.*")
