@@ -1,10 +1,16 @@
 """Finding benchmark items in training texts.
 
 A copy of a test item that was edited or partly reworded still shares some short runs
-of words with it. Every run of an item is a seed, as an edit may break any of them. Runs
-of common words bring up many texts without a copy, so first the item's words around
-the seeds are counted: with too few of them no alignment can reach the least score.
-Smith-Waterman alignment then scores how much of the item is there.
+of words with it. How often each run of an item occurs in the texts is counted first. A
+rare run is a seed by itself. An edit may have left only common runs, which would bring
+up very many texts, so a common run is a seed together with one of the item's rarer
+words near it. A copy that reaches the least score lacks at most a known share of the
+item's words, and one word more than that share is taken from each item, rarest first:
+so every copy keeps one of them, and no copy is lost whatever counts as rare.
+
+A join on the seeds pairs passages with items, and Smith-Waterman alignment scores how
+much of the item is there. The tasks get filters of a fixed size, never the items; a
+filter that fills up lets more through and loses nothing.
 
 Words are runs of letters, digits and characters beyond ASCII, A-Z lower-cased.
 """
@@ -12,58 +18,140 @@ Words are runs of letters, digits and characters beyond ASCII, A-Z lower-cased.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starmart.llm.arrow_text import Words, runs, separators, slices, whole_runs
+from starmart.llm.arrow_text import Words, runs, separators, signed, slice_places, slices, whole_runs
 from starmart.sources.store import materialize
 
 APART = separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 MATCH, MISMATCH, GAP = 2, -1, -1
 MATCHES = "array<struct<item_id: long, score: double, start: int, end: int>>"
+FILTER_CELLS = 1 << 19  # of 64 bits: 4 MB
+PAIRS_AT_ONCE = 1 << 20
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each value of the column ``key``, in ``FILTER_CELLS`` cells."""
+    cells = keys.groupBy(F.expr(f"shiftright(key, 6) & {FILTER_CELLS - 1}").alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    out = np.zeros(FILTER_CELLS, dtype=np.int64)
+    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def passes(values: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which values have their bit set in a filter."""
+    bits = cells[(values >> np.uint64(6)) & np.uint64(FILTER_CELLS - 1)]
+    return (bits >> (values & np.uint64(63))) & np.uint64(1) == 1
+
+
+def turned(values: np.ndarray) -> np.ndarray:
+    """Word hashes with their bits turned by one, to be combined with the hash of a run."""
+    return (values << np.uint64(1)) | (values >> np.uint64(63))
+
+
+def hashed(text: Column, length: int) -> Column:
+    """The hashes of a text's words, and those of its runs of ``length`` words."""
+
+    @arrow_udf("struct<words: array<long>, runs: array<long>>")
+    def hashes(column: pa.Array) -> pa.Array:
+        words = [Words(column.slice(k, 1), APART, lower=True).hashes for k in range(len(column))]
+        kind = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays(
+            [pa.array([w.view(np.int64) for w in words], kind), pa.array([runs(w, length).view(np.int64) for w in words], kind)],
+            ["words", "runs"])
 
+    return hashes(text)
+
+
+def occurrences(texts: DataFrame, cells: np.ndarray, length: int) -> DataFrame:
+    """(key, times): how often the texts hold each word and run that passes the filter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                words = Words(part, APART, lower=True)
+                values = np.concatenate([words.hashes, runs(words.hashes, length)[whole_runs(words, length)]])
+                keys, times = np.unique(values[passes(values, cells)], return_counts=True)
+                yield pa.record_batch([signed(keys), pa.array(times, pa.int64())], ["key", "times"])
+
+    return texts.select("text").mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+
+
+def item_seeds(items: DataFrame, counts: DataFrame, rare: int, least_score: float) -> DataFrame:
+    """(item, key, common): the seeds of each item; ``common`` is the run of a seed that also needs a word."""
+    held = items.select("item", F.explode(F.array_distinct("runs")).alias("key")).join(counts, "key")
+    lacking = F.size("words") - F.ceil(F.size("words") * F.lit(least_score) - 1e-9)
+    words = items.select("item", lacking.alias("lacking"), F.explode("words").alias("key")).join(counts, "key", "left")
+    rarest = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("times", F.lit(0)), "key"))
+    words = words.withColumn("place", rarest).where(F.col("place") <= F.col("lacking") + 1)
+    words = words.where(F.col("times").isNotNull()).select("item", F.col("key").alias("word")).distinct()
+    single = held.where(F.col("times") <= rare).select("item", "key", F.lit(None).cast("long").alias("common"))
+    both = F.expr("key ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))")
+    paired = held.where(F.col("times") > rare).join(words, "item").select("item", both.alias("key"), F.col("key").alias("common"))
+    return single.unionByName(paired)
+
+
+def stretches(positions: np.ndarray, reach: int, end: int) -> Iterator[tuple[int, int]]:
+    """The words up to ``reach`` before and after the sorted ``positions``, as parts that don't overlap."""
+    breaks = np.flatnonzero(np.diff(positions) > 2 * reach)
+    firsts, lasts = positions[np.append(0, breaks + 1)], positions[np.append(breaks, len(positions) - 1)]
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
+        yield max(0, first - reach), min(end, last + reach)
 
-@dataclass
-class Items:
-    """A block of test items as word hashes, small enough to go to every task."""
 
-    ids: list[int]
-    words: list[np.ndarray]
+def seeds_in(words: Words, seeds: np.ndarray, common: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where seeds begin, in order, and their keys."""
+    values, whole = runs(words.hashes, length), whole_runs(words, length)
+    alone = np.flatnonzero(whole & passes(values, seeds))
+    places, keys = [alone], [values[alone]]
+    often = np.flatnonzero(whole & passes(values, common))
+    text, near = words.text_of_word(), np.arange(-reach, reach + 1)
+    step = max(1, PAIRS_AT_ONCE // len(near))
+    for k in range(0, len(often), step):
+        at = often[k : k + step, None]
+        other = np.clip(at + near, words.first[text[at]], words.first[text[at] + 1] - 1)
+        pairs = values[at] ^ turned(words.hashes[other])
+        row, column = np.nonzero(passes(pairs, seeds))
+        places.append(at[row, 0])
+        keys.append(pairs[row, column])
+    at, key = np.concatenate(places), np.concatenate(keys)
+    order = np.lexsort((key, at))
+    at, key = at[order], key[order]
+    new = np.append(True, (at[1:] != at[:-1]) | (key[1:] != key[:-1]))[: len(at)]
+    return at[new], key[new]
 
 
-def item_blocks(benchmark: DataFrame, text_col: str, id_col: str, least_words: int, most_words: int) -> Iterator[Items]:
-    """The items of ``least_words`` words or more, in blocks of about ``most_words`` words, read one block at a time."""
-    block, total = Items([], []), 0
-    for row in benchmark.where(F.col(id_col).isNotNull()).select(id_col, text_col).toLocalIterator():
-        words = Words(pa.array([row[1]], pa.string()), APART, lower=True).hashes
-        if len(words) < least_words:
-            continue
-        block.ids.append(row[0])
-        block.words.append(words)
-        total += len(words)
-        if total >= most_words:
-            yield block
-            block, total = Items([], []), 0
-    if block.ids:
-        yield block
+def seeded_passages(texts: DataFrame, seeds: np.ndarray, common: np.ndarray, length: int, reach: int) -> DataFrame:
+    """The parts of ``texts`` (digest, text) around seeds: where each begins, its words, and its seeds with their places."""
+    schema = "digest binary, begin int, words array<long>, seeds array<struct<key: long, at: int>>"
+    seed = pa.struct([("key", pa.int64()), ("at", pa.int32())])
+    kinds = [pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(seed)]
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, column = batch.column("digest"), batch.column("text")
+            for offset, count in slice_places(column):
+                words = Words(column.slice(offset, count), APART, lower=True)
+                places, keys = seeds_in(words, seeds, common, length, reach)
+                bounds, rows = np.searchsorted(places, words.first), []
+                for k in np.flatnonzero(np.diff(bounds)).tolist():
+                    first, own = words.first[k], words.hashes[words.first[k] : words.first[k + 1]].view(np.int64)
+                    at, key = places[bounds[k] : bounds[k + 1]] - first, keys[bounds[k] : bounds[k + 1]].view(np.int64)
+                    for begin, end in stretches(at, reach, len(own)):
+                        low, high = np.searchsorted(at, (begin, end))
+                        held = pa.StructArray.from_arrays([pa.array(key[low:high]), pa.array(at[low:high], pa.int32())], fields=list(seed))
+                        rows.append((digests[offset + k].as_py(), begin, own[begin:end], held.to_pylist()))
+                if rows:
+                    yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)],
+                                          ["digest", "begin", "words", "seeds"])
 
-def found_seeds(texts: pa.Array, seeds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per text: word positions of seeds, which seeds they are, and the text's word hashes."""
-    words = Words(texts, APART, lower=True)
-    values = runs(words.hashes, length)
-    place = np.minimum(np.searchsorted(seeds, values), len(seeds) - 1)
-    at = np.flatnonzero((seeds[place] == values) & whole_runs(words, length))
-    which, bounds = place[at], np.searchsorted(at, words.first)
-    for k in range(len(texts)):
-        low, high, first = bounds[k], bounds[k + 1], words.first[k]
-        yield at[low:high] - first, which[low:high], words.hashes[first : words.first[k + 1]]
+    return texts.mapInArrow(find, schema)
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -88,94 +176,85 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * max(1, len(item))), begin, end
 
 
-def stretches(positions: np.ndarray, reach: int, end: int) -> Iterator[tuple[int, int]]:
-    """The words up to ``reach`` before and after the sorted ``positions``, as parts that don't overlap."""
-    breaks = np.flatnonzero(np.diff(positions) > 2 * reach)
-    firsts, lasts = positions[np.append(0, breaks + 1)], positions[np.append(breaks, len(positions) - 1)]
-    for first, last in zip(firsts.tolist(), lasts.tolist()):
-        yield max(0, first - reach), min(end, last + reach)
+def alignment(item: Column, part: Column, least_score: float) -> Column:
+    """The best alignment of two arrays of word hashes, or null if it can't reach ``least_score``."""
+    kind = pa.struct([("score", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
 
+    @arrow_udf("struct<score: double, start: int, end: int>")
+    def aligned(items: pa.Array, parts: pa.Array) -> pa.Array:
+        out = []
+        for one, other in zip(items, parts):
+            a, b = one.values.to_numpy(), other.values.to_numpy()
+            enough = np.isin(a, b).sum() >= least_score * len(a) - 1e-9
+            score, start, end = align(a, b) if enough else (0.0, 0, 0)
+            out.append({"score": score, "start": start, "end": end} if enough and score >= least_score else None)
+        return pa.array(out, kind)
 
-def item_matches(text: Column, items: Items, length: int, least_score: float) -> Column:
-    """The items found in ``text``, each with its best alignment; positions count the text's words."""
-    own = [np.unique(runs(words, length)) for words in items.words]
-    seeds, places = np.unique(np.concatenate(own), return_inverse=True)
-    numbers = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    item_seeds = np.split(places, np.cumsum([len(x) for x in own])[:-1])
-    by_seed = np.argsort(places, kind="stable")
-    holders, bounds = numbers[by_seed], np.searchsorted(places[by_seed], np.arange(len(seeds) + 1))
-
-    def found(at: np.ndarray, which: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        order = np.argsort(which, kind="stable")
-        at, which = at[order], which[order]
-        held = which[np.append(True, which[1:] != which[:-1])]
-        for number in np.unique(np.concatenate([holders[bounds[k] : bounds[k + 1]] for k in held])).tolist():
-            item = items.words[number]
-            # Each word too many costs a point, so a copy that reaches the least score spans no more words than this.
-            reach = len(item) + int(MATCH * (1 - least_score) * len(item) / -GAP) + 1
-            low, high = (np.searchsorted(which, item_seeds[number], side) for side in ("left", "right"))
-            positions = np.sort(np.concatenate([at[i:j] for i, j in zip(low, high) if i < j]))
-            best = 0.0, 0, 0
-            for begin, end in stretches(positions, reach, len(words)):
-                part = words[begin:end]
-                if np.isin(item, part).sum() < least_score * len(item) - 1e-9:
-                    continue
-                score, first, last = align(item, part)
-                if score >= least_score and score > best[0]:
-                    best = score, begin + first, begin + last
-            if best[0]:
-                yield items.ids[number], *best
-
-    @arrow_udf(MATCHES)
-    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fields = ("item_id", "score", "start", "end")
-        kind = pa.list_(pa.struct(list(zip(fields, (pa.int64(), pa.float64(), pa.int32(), pa.int32())))))
-        for batch in batches:
-            out = []
-            for part in slices(batch):
-                for at, which, words in found_seeds(part, seeds, length):
-                    out.append([dict(zip(fields, match)) for match in found(at, which, words)] if len(at) else [])
-            yield pa.array(out, kind)
+    return aligned(item, part)
+
+
+def text_digest(text: Column) -> Column:
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def find_copies(texts: Column, docs: DataFrame, benchmark: DataFrame, item_text_col: str = "text", item_id_col: str = "item_id",
+                seed_words: int = 3, least_score: float = 0.6, rare: int = 1000) -> DataFrame:
+    """(digest, item_id, score, start, end): the items in each different text of ``docs``, by ``text_digest``.
+
+    ``rare`` is how often a run may occur to be a seed by itself; it changes the time taken, not the result.
+    """
+    items = benchmark.where(F.col(item_id_col).isNotNull()).select(
+        F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).distinct()
+    items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), hashed(F.col("text"), seed_words).alias("h"))
+    items = materialize(items.select("item_id", "item", "h.*").where(F.size("runs") > 0), "benchmark_items")
+    # Each word too many costs a point, so a copy that reaches the least score spans no more words than this.
+    reach = F.size("words") + F.floor(MATCH * (1 - least_score) * F.size("words") / -GAP).cast("int") + 1
+    longest = items.agg(F.max(reach)).first()[0] or 1
+    texts = docs.select(text_digest(texts).alias("digest"), texts.alias("text")).where(F.col("text").isNotNull())
+
+    keys = items.select(F.explode(F.concat("words", "runs")).alias("key"))
+    counts = materialize(occurrences(texts, key_filter(keys), seed_words), "seed_counts")
+    seeds = materialize(item_seeds(items, counts, rare, least_score), "benchmark_seeds")
+    common = seeds.where(F.col("common").isNotNull()).select(F.col("common").alias("key"))
+    passages = seeded_passages(texts, key_filter(seeds), key_filter(common), seed_words, longest)
+    passages = materialize(passages.dropDuplicates(["digest", "begin"]), "seeded_passages")
 
-    return matches(text)
+    # An item is aligned with the words around its seeds, in steps of its reach.
+    found = passages.select("digest", "begin", F.explode("seeds").alias("s")).select("digest", "begin", "s.*")
+    pairs = found.join(seeds.select("item", "key"), "key").join(items.select("item", reach.alias("reach")), "item")
+    pairs = pairs.select("digest", "begin", "item", (F.floor(F.col("at") / F.col("reach")) * F.col("reach")).cast("int").alias("near"), "reach")
+    pairs = pairs.distinct().join(passages.select("digest", "begin", "words"), ["digest", "begin"])
+    low = F.greatest(F.col("near") - F.col("reach") - F.col("begin"), F.lit(0))
+    part = F.slice("words", low + 1, F.col("near") + 2 * F.col("reach") - F.col("begin") - low)
+    pairs = pairs.select("digest", "item", (F.col("begin") + low).alias("from"), part.alias("part"))
+    pairs = pairs.join(items.select("item", "item_id", "words"), "item")
+    scored = pairs.select("digest", "item", "item_id", "from", alignment(F.col("words"), F.col("part"), least_score).alias("a"))
+    scored = scored.where(F.col("a").isNotNull()).select(
+        "digest", "item", "item_id", F.struct(F.col("a.score").alias("score"), (-F.col("from") - F.col("a.start")).alias("before"),
+                                              (F.col("from") + F.col("a.end")).alias("end")).alias("a"))
+    best = scored.groupBy("digest", "item", "item_id").agg(F.max("a").alias("a"))
+    return best.select("digest", "item_id", "a.score", (-F.col("a.before")).alias("start"), "a.end")
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text",
-                 item_id_col: str = "item_id", seed_words: int = 3, least_score: float = 0.6,
-                 most_words: int = 2_000_000) -> DataFrame:
-    """``docs`` with the column ``matches``: array of (item_id, score, start, end), empty if clean.
+def with_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with the column ``matches``: array of (item_id, score, start, end) by item, empty if clean.
 
     ``score`` is the alignment's share of the item's full score: 1 for an exact copy;
     ``start`` and ``end`` count words of the text. A copy is found if ``seed_words`` words in
     a row are left of the item anywhere in it. Items of fewer than ``seed_words`` words are no
-    evidence and never match; null texts and items without an id don't either. A column
-    named matches is replaced. Items go to the tasks in blocks of ``most_words`` words
-    (16 MB). If there are several, the documents are written once with row numbers, and each
-    block's matches are written before the block after the next is read, so memory doesn't
-    grow with the benchmark.
+    evidence and never match; null texts and items without an id don't either. A repeated
+    item counts once. A column named matches is replaced. ``options`` are those of ``find_copies``.
     """
-    blocks = item_blocks(benchmark, item_text_col, item_id_col, seed_words, most_words)
-    items, following = next(blocks, None), next(blocks, None)
-    if items is None:
-        return docs.withColumn("matches", F.array().cast(MATCHES))
-    if following is None:
-        return docs.withColumn("matches", item_matches(F.col(text_col), items, seed_words, least_score))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("number"), row.alias("row")), "numbered_texts")
-    parts: list[DataFrame] = []
-    while items is not None:
-        matches = item_matches(F.col("row")[text_col], items, seed_words, least_score)
-        part = numbered.select("number", F.lit(len(parts)).alias("block"), matches.alias("found")).where(F.size("found") > 0)
-        parts.append(materialize(part, "block_matches"))
-        items, following = following, next(blocks, None)
-    in_order = F.array_sort(F.collect_list(F.struct("block", "found")))["found"]
-    found = reduce(DataFrame.unionAll, parts).groupBy("number").agg(F.flatten(in_order).alias("found"))
-    whole = numbered.join(found, "number", "left")
+    found = find_copies(F.col(text_col), docs, benchmark, **options)
+    found = materialize(found, "benchmark_copies").groupBy("digest").agg(
+        F.array_sort(F.collect_list(F.struct("item_id", "score", "start", "end"))).cast(MATCHES).alias("found"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_digest(F.col(text_col)).alias("digest"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c != "matches"]
-    return whole.select(*others, F.coalesce("found", F.array().cast(MATCHES)).alias("matches"))
+    return whole.join(found, "digest", "left").select(*others, F.coalesce("found", F.array().cast(MATCHES)).alias("matches"))
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no item of ``benchmark``, unchanged, whatever other columns they have."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text_col).alias("_text"))
-    return with_matches(whole, benchmark, "_text", **options).where(F.size("matches") == 0).select("_row.*")
+    found = materialize(find_copies(F.col(text_col), docs, benchmark, **options).select("digest").distinct(), "benchmark_copies")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_digest(F.col(text_col)).alias("digest"))
+    return whole.join(found, "digest", "left_anti").select("row.*")

@@ -155,3 +155,34 @@ def periodic_runs(text, least_words=24):
     runs = sorted((s, n, q) for (s, n), q in found.items())
     gone = {k for s, n, q in runs for k in range(s + q, s + n)}
     return runs, " ".join(w for k, w in enumerate(words) if k not in gone)
+
+
+def full_alignment(item, words):
+    """The highest local alignment score: 2 for an equal word, -1 for another, a missing or an added one."""
+    best, above = 0, [0] * (len(words) + 1)
+    for a in item:
+        row = [0]
+        for j, b in enumerate(words):
+            row.append(max(0, above[j] + (2 if a == b else -1), above[j + 1] - 1, row[j] - 1))
+        best, above = max(best, *row), row
+    return best
+
+
+def copies(docs, items, nearby, seed_words=3, least=0.6):
+    """{(document, item): share of the full score} of texts that share a run of words with an item.
+
+    All of the text is aligned, or with ``nearby`` only what a copy around such a run can span.
+    """
+    out = {}
+    for i, text in docs:
+        words = (text or "").split()
+        for k, item in items:
+            own = item.split()
+            runs = {tuple(own[j : j + seed_words]) for j in range(len(own) - seed_words + 1)}
+            shared = [j for j in range(len(words)) if tuple(words[j : j + seed_words]) in runs]
+            span = int(len(own) * (3 - 2 * least) + 1e-9)
+            parts = [words[max(0, j + seed_words - span) : j + span] for j in shared] if nearby else [words] * bool(shared)
+            best = max([full_alignment(own, part) for part in parts], default=0)
+            if own and best >= 2 * least * len(own) - 1e-9:
+                out[i, k] = best / (2 * len(own))
+    return out

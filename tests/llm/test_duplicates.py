@@ -143,8 +143,7 @@ def test_benchmark_leaks(spark):
     assert {(r["doc_id"], r["matches"]) for r in clean.collect()} == {(k, k) for k in (3, 4, 5, 7, 8)}
     assert decontamination.keep_clean(docs, benchmark.limit(0)).count() == 8
     assert decontamination.keep_clean(docs.limit(0), benchmark).count() == 0
-    blocks = rows(decontamination.with_matches(docs, benchmark, most_words=50), "doc_id", "matches")
-    assert {i: len(m) for i, (m,) in blocks.items()} == {i: len(m) for i, (m,) in found.items()}
+    assert rows(decontamination.with_matches(docs, benchmark, rare=0), "doc_id", "matches") == found
 
 
 def test_benchmark_copies_with_an_edit_in_every_stretch(spark):
@@ -162,13 +161,36 @@ def test_benchmark_copies_with_an_edit_in_every_stretch(spark):
     assert found[1][0][0]["score"] == 0.75 and (found[1][0][0]["start"], found[1][0][0]["end"]) == (50, 62)
 
 
-def test_benchmark_blocks_are_written_one_by_one(spark):
-    items = [(k, prose(330 + k, 40)) for k in range(8)]
-    docs = spark.createDataFrame([(1, f"{items[7][1]} {items[0][1]}"), (2, prose(9, 90)), (3, items[4][1])], SCHEMA)
-    matched = decontamination.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"), most_words=40)
+def test_benchmark_items_stay_out_of_the_plan(spark):
+    items = [(k, prose(330 + k, 40)) for k in range(8)] + [(0, prose(330, 40)), (0, prose(339, 40))]
+    docs = spark.createDataFrame([(1, f"{items[7][1]} {items[0][1]}"), (2, prose(9, 90)), (3, items[4][1]), (4, items[9][1])], SCHEMA)
+    matched = decontamination.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"))
     found = rows(matched, "doc_id", "matches")
-    assert {i: [m["item_id"] for m in matches] for i, (matches,) in found.items()} == {1: [0, 7], 2: [], 3: [4]}
-    assert "EvalPython" not in matched._jdf.queryExecution().toString()  # no block's items are left in the plan
+    assert {i: [m["item_id"] for m in matches] for i, (matches,) in found.items()} == {1: [0, 7], 2: [], 3: [4], 4: [0]}
+    assert "EvalPython" not in matched._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("rare", [0, 3, 1000])
+def test_benchmark_copies_are_those_of_full_alignment(spark, rare):
+    """Texts of only 30 different words, so that most runs and words are common ones."""
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(30)]
+    items = [(k, " ".join(rng.choices(words, k=rng.choice((3, 5, 9, 24))))) for k in range(12)]
+    texts = [(0, None), (1, ""), (2, "w1 w2")]
+    for k in range(3, 60):
+        copy = items[k % 12][1].split()
+        for _ in range(rng.randrange(0, 1 + len(copy) // 3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(3))
+            copy = copy or ["w0"]
+        texts.append((k, " ".join(rng.choices(words, k=rng.randrange(60)) + copy + rng.choices(words, k=rng.randrange(60)))))
+    texts += [(60 + k, texts[6][1]) for k in range(5)]
+    matched = decontamination.with_matches(
+        spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string"), rare=rare)
+    found = {(r["doc_id"], m["item_id"]): m["score"] for r in matched.collect() for m in r["matches"]}
+    least, most = plain.copies(texts, items, nearby=True), plain.copies(texts, items, nearby=False)
+    assert len(least) > 40 and set(least) <= set(found) <= set(most)
+    assert all(least.get(pair, 0) <= score <= most[pair] for pair, score in found.items())
 
 
 def test_different_texts_under_one_id_are_judged_apart(spark):
