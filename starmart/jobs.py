@@ -42,6 +42,7 @@ from starmart.sources.tables import read_order_line_changes, read_order_line_tex
 from starmart.streaming import changes as change_streams
 from starmart.streaming.common import table_stream
 from starmart.streaming.landing import land_stream_to_end
+from starmart.streaming.monthly import monthly_kpis_stream_to_end
 from starmart.streaming.visits import EVENT_SCHEMA, visits_stream_to_end
 
 _LOCK = threading.Lock()
@@ -266,6 +267,14 @@ def stream_late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lines, orders, customers, revenue and profit, corrected by each change as the feed streams in."""
+    root = job_location(spark, data_dir, "stream_monthly_kpis", STREAM_STATE)
+    return monthly_kpis_stream_to_end(
+        _change_stream(spark, data_dir), warehouse(spark, data_dir).kept, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    )
+
+
 # Basic KPIs
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines, lines with a ship date and distinct orders."""
