@@ -51,12 +51,28 @@ def token_bytes(tokenizer_path: str) -> list[bytes]:
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def require_byte_level(spec: dict) -> None:
+    """Raise if a tokenizer file asks for more than splitting texts by ``WORDS`` and merging their bytes."""
+    words, model = spec.get("pre_tokenizer") or {}, spec["model"]
+    unsupported = {
+        "a normalizer": spec.get("normalizer"),
+        "another split into words": words.get("type") != "ByteLevel" or words.get("add_prefix_space", True) or not words.get("use_regex", True),
+        "another model than BPE": model.get("type", "BPE") != "BPE",
+        "marks inside or after words": model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"),
+        "random merges": model.get("dropout"),
+        "added tokens that depend on their surroundings": any(t.get(k) for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")),
+    }
+    if found := [what for what, asked in unsupported.items() if asked]:
+        raise ValueError(f"the tokenizer file asks for {', '.join(found)}, which this encoder does not do")
+
+
 def merger(tokenizer_path: str):
     """The merges of a byte-level BPE ``.json`` file for tiktoken, which runs them several times faster."""
     import tiktoken
 
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
+    require_byte_level(spec)
     added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     tokens = token_bytes(tokenizer_path)
     ranks = {token: i for i, token in enumerate(tokens) if i not in added.values()}

@@ -98,9 +98,9 @@ def write_archives(pages: DataFrame, root: str, id_col: str = "page_id", url_col
                    least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> DataFrame:
     """Archive all ``pages`` under ``root`` and return the manifest: path, records, bytes.
 
-    Null payloads are empty, null URLs too. One archive per partition that has pages.
+    Null payloads are empty, null URLs too; other columns are left out. One archive per partition that has pages.
     """
-    rows = classified(pages, id_col, payload_col, least_bytes).select(
+    rows = classified(pages.select(id_col, url_col, payload_col), id_col, payload_col, least_bytes).select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col("_payload").alias("payload"),
         F.col("_digest").alias("digest"), F.col("_refers_to").alias("refers_to"))
 

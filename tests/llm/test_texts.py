@@ -1,6 +1,7 @@
 """Tokens, secrets, archives, chat formatting, quality rules and the whole pipeline on small made-up rows."""
 
 import io
+import json
 import os
 import random
 import struct
@@ -52,6 +53,18 @@ def test_token_counts_and_ids_equal_the_library(spark, tokenizer, mixed_texts):
         assert back[k][0] == library.decode(got[k][1], skip_special_tokens=False) == (text or "")
 
 
+@pytest.mark.parametrize("part, setting", [
+    ("normalizer", {"type": "Lowercase"}), ("pre_tokenizer", None), ("pre_tokenizer", {"type": "ByteLevel", "add_prefix_space": True}),
+    ("pre_tokenizer", {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}), ("model", {"end_of_word_suffix": "</w>"}),
+    ("added_tokens", [{"id": 0, "content": "<x>", "lstrip": True}])])
+def test_other_kinds_of_tokenizer_files_are_refused(tokenizer, part, setting):
+    with open(tokenizer[0], encoding="utf-8") as file:
+        spec = json.load(file)
+    bpe.require_byte_level(spec)
+    with pytest.raises(ValueError, match="asks for"):
+        bpe.require_byte_level(spec | {part: setting})
+
+
 def test_secret_spans(spark):
     # Made-up credentials.
     key, random_text = "AKIA" + "Q7" * 9, "kP3x9Qz7LmT2vB8w"
@@ -120,6 +133,20 @@ def test_archives_round_trip(spark):
     assert warc.archive(table.limit(0)).count() == 0
 
 
+def test_columns_named_as_the_working_ones_change_nothing(spark):
+    # Made-up pages and turns; the extra columns bear names that the operators use themselves.
+    long = "x" * 200
+    pages = spark.createDataFrame([(2, "u", long), (1, "u", long), (3, "u", None)], "page_id long, url string, html string")
+    for name in ("id", "payload", "digest", "refers_to", "_payload", "_digest", "_refers_to", "_first", "_same"):
+        pages = pages.withColumn(name, F.lit("other"))
+    assert rows(warc.archive(pages), "page_id", "record_type", "refers_to") == {1: ("response", None), 2: ("revisit", 1), 3: ("response", None)}
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], "conv_id long, turn int, role string, text string")
+    plain_rows = chat.chat_examples(turns).collect()
+    for name in ("conversation", "example", "loss_start", "loss_end", "closing"):
+        turns = turns.withColumn(name, F.lit("other"))
+    assert chat.chat_examples(turns).collect() == plain_rows
+
+
 def test_chat_examples(spark):
     # Made-up turns; some texts imitate the template's own marks.
     turns = [
