@@ -3,8 +3,9 @@
 import pytest
 
 from fixtures import staging, staging_rows
-from starmart.plans import cleaning
+from starmart.plans import build, cleaning
 from starmart.schema import STAGING_COLUMNS
+from starmart.sources.store import TableStore
 
 
 def _plan(df):
@@ -31,3 +32,13 @@ def test_cleaning_gives_the_same_with_and_without_broadcasts(spark, monkeypatch,
     assert found == [
         (0, "null_row_id"), (1, "kept"), (2, "conflicting_row_id"), (2, "conflicting_row_id"), (3, "kept"), (4, "kept"), (5, "kept"),
         (6, "customer_conflict"), (7, "customer_conflict"), (8, "kept"), (20, "customer_conflict"), (21, "empty_postal_code")]
+
+
+def test_a_stored_build_becomes_current_without_a_copy(spark, scratch):
+    stg = staging(spark)
+    wh = build.materialized_warehouse(stg)
+    counts = dict(build.build_warehouse(stg, f"{scratch}/warehouse", "fixture_uncopied", wh).collect())
+    assert counts == {"dim_customer": 4, "dim_product": 4, "dim_geo": 3, "dim_date": 367, "fact_sales": 8}
+    current = TableStore(spark, f"{scratch}/warehouse").snapshot()
+    assert all(record["path"].startswith(wh.location) for record in current.values())
+    assert spark.table("fixture_uncopied.fact_sales").count() == 8
