@@ -1,8 +1,11 @@
 """Plans that keep large inputs cheap: few shuffles of whole lines, no copies of stored tables, nothing large at the driver."""
 
+import bisect
+
 import pytest
 
 from fixtures import staging, staging_rows
+from starmart.operators import curve
 from starmart.plans import build, cleaning
 from starmart.schema import STAGING_COLUMNS
 from starmart.sources.store import TableStore
@@ -42,3 +45,11 @@ def test_a_stored_build_becomes_current_without_a_copy(spark, scratch):
     current = TableStore(spark, f"{scratch}/warehouse").snapshot()
     assert all(record["path"].startswith(wh.location) for record in current.values())
     assert spark.table("fixture_uncopied.fact_sales").count() == 8
+
+
+def test_range_numbers_follow_the_bounds(spark):
+    bounds = ["b", "d", "dd", "é"]
+    values = ["", "a", "b", "c", "d", "dc", "dd", "z", "é", "ü"]
+    frame = spark.createDataFrame([(v,) for v in [*values, None]], "v string")
+    found = {r["v"]: r["n"] for r in frame.select("v", curve._range_number("v", bounds).alias("n")).collect()}
+    assert found == {None: 0} | {v: bisect.bisect_right(bounds, v) for v in values}
