@@ -6,7 +6,8 @@ profile_order_lines
     they are shuffled, so a value on a third of all rows costs one row per task.
 sales_restatement
     How merging the change feed alters each month's lines and revenue. Lines are unique
-    by row_id on both sides, so one join on it finds revised, added and removed lines.
+    by row_id on both sides, so one join on it finds revised, added and removed lines. It
+    carries a SHA-256 digest of each line in place of the line.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def profile_order_lines(staging: DataFrame) -> DataFrame:
 def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and sales per month of two sets of lines with unique row_ids, and what changed between them."""
     placed = F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("region").isNotNull()
-    line = F.struct(*LINE_COLUMNS)
+    line = F.struct("order_date", "sales", F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256)).alias("digest"))
     both = before.where(placed).select("row_id", line.alias("old")).join(
         after.where(placed).select("row_id", line.alias("new")), "row_id", "full")
     changed = ~F.col("old").eqNullSafe(F.col("new"))

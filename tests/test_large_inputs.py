@@ -6,8 +6,9 @@ import pytest
 
 from fixtures import staging, staging_rows
 from starmart.operators import curve
-from starmart.plans import build, cleaning
-from starmart.schema import STAGING_COLUMNS
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
+from starmart.plans import build, cleaning, staging_reports
+from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
 from starmart.sources.store import TableStore
 
 
@@ -47,6 +48,35 @@ def test_a_stored_build_becomes_current_without_a_copy(spark, scratch):
     assert spark.table("fixture_uncopied.fact_sales").count() == 8
 
 
+def _changes(spark, rows):
+    import datetime as dt
+
+    at = dt.datetime(2020, 1, 1)
+    return spark.createDataFrame([(i, row[0], op, at, at, *row[1:]) for i, (op, row) in enumerate(rows)], CHANGE_SCHEMA)
+
+
+def test_merging_reads_whole_lines_once(spark, scratch):
+    rows = staging_rows()
+    base_rows(staging(spark)).write.parquet(f"{scratch}/current")
+    current = spark.read.parquet(f"{scratch}/current")
+    new = (30, *rows[3][1:])
+    merged = merge_into(current, change_rows(_changes(spark, [("delete", rows[0]), ("upsert", new)])))
+    assert sorted(r["row_id"] for r in live_lines(merged).collect()) == [2, 3, 4, 5, 6, 7, 8, 30]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line for line in plan.splitlines()) == 2
+    scans = [line for line in _plan(merged).split("== Initial Plan ==")[-1].splitlines() if "FileScan" in line]
+    assert sum("product_name" in line for line in scans) == 1
+
+
+def test_restatement_tells_null_from_empty_text_and_joins_digests(spark):
+    rows = staging_rows()
+    at = STAGING_COLUMNS.index("ship_mode")
+    blank, none = ([(*r[:at], v, *r[at + 1:]) for r in rows] for v in ("", None))
+    report = staging_reports.restated_months(staging(spark, blank), staging(spark, [*none[:2], *blank[2:]]))
+    assert sum(r["added_lines"] for r in report.collect()) == sum(r["removed_lines"] for r in report.collect()) == 2
+    assert "sha2" in _plan(report)
+
+
 def test_range_numbers_follow_the_bounds(spark):
     bounds = ["b", "d", "dd", "é"]
     values = ["", "a", "b", "c", "d", "dc", "dd", "z", "é", "ü"]
