@@ -7,7 +7,7 @@ import pytest
 from fixtures import staging, staging_rows
 from starmart.operators import curve
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
-from starmart.plans import build, cleaning, staging_reports
+from starmart.plans import build, cleaning, publish, staging_reports
 from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
 from starmart.sources.store import TableStore
 
@@ -68,6 +68,14 @@ def test_merging_reads_whole_lines_once(spark, scratch):
     assert sum("product_name" in line for line in scans) == 1
 
 
+def test_refresh_stores_the_merged_lines_once(spark, scratch):
+    wh = build.materialized_warehouse(staging(spark))
+    publish.refresh_from_changes(wh, _changes(spark, [("delete", staging_rows()[0])]), f"{scratch}/refresh", "fixture_refreshed")
+    store = TableStore(spark, f"{scratch}/refresh/staging")
+    assert {name for name in store.snapshot()} == {"merged_lines", "quarantine", "audit"}
+    assert store.read("merged_lines").count() == 7
+
+
 def test_restatement_tells_null_from_empty_text_and_joins_digests(spark):
     rows = staging_rows()
     at = STAGING_COLUMNS.index("ship_mode")
