@@ -7,7 +7,7 @@ import pytest
 from fixtures import staging, staging_rows
 from starmart.operators import curve
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
-from starmart.plans import build, cleaning, publish, staging_reports
+from starmart.plans import build, cleaning, publish, staging_reports, summaries
 from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
 from starmart.sources.store import TableStore
 
@@ -85,6 +85,13 @@ def test_restatement_tells_null_from_empty_text_and_joins_digests(spark):
     assert "sha2" in _plan(report)
 
 
+def test_cube_counts_orders_without_a_copy_of_each_per_subtotal(spark):
+    cube = summaries.sales_cube(build.materialized_warehouse(staging(spark)))
+    total = cube.where("grouped_by = 'total'").collect()[0]
+    assert (total["lines"], total["orders"]) == (8, 7)
+    assert not [line for line in _plan(cube).splitlines() if "Expand" in line and "order_id" in line]
+
+
 def test_range_numbers_follow_the_bounds(spark):
     bounds = ["b", "d", "dd", "é"]
     values = ["", "a", "b", "c", "d", "dc", "dd", "z", "é", "ü"]
