@@ -6,6 +6,7 @@ import pytest
 
 from fixtures import staging, staging_rows
 from starmart.operators import curve
+from starmart.operators.components import connected_components
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
 from starmart.plans import build, cleaning, publish, staging_reports, summaries
 from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
@@ -98,3 +99,13 @@ def test_range_numbers_follow_the_bounds(spark):
     frame = spark.createDataFrame([(v,) for v in [*values, None]], "v string")
     found = {r["v"]: r["n"] for r in frame.select("v", curve._range_number("v", bounds).alias("n")).collect()}
     assert found == {None: 0} | {v: bisect.bisect_right(bounds, v) for v in values}
+
+
+def test_component_rounds_broadcast_nothing(spark, monkeypatch):
+    from starmart.operators import components
+
+    plans, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: plans.append(_plan(df)) or write(df, name))
+    pairs = spark.createDataFrame([("x", "a"), ("x", "b"), ("y", "b"), ("y", "c"), ("z", "d")], "shared string, id string")
+    assert dict(connected_components(pairs, ["shared"], "id").collect()) == {"a": "a", "b": "a", "c": "a", "d": "d"}
+    assert not any("Broadcast" in plan for plan in plans)
