@@ -10,7 +10,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
 from starmart.plans import build, cleaning, publish, staging_reports, summaries
 from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
-from starmart.sources.store import TableStore
+from starmart.sources.store import TableStore, write_parquet
 
 
 def _plan(df):
@@ -39,6 +39,21 @@ def test_cleaning_gives_the_same_with_and_without_broadcasts(spark, monkeypatch,
         (6, "customer_conflict"), (7, "customer_conflict"), (8, "kept"), (20, "customer_conflict"), (21, "empty_postal_code")]
 
 
+def _last_write(spark):
+    """The plan of the last command that ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
+def test_lines_are_dealt_to_few_folders_without_a_sort(spark, scratch):
+    cleaned = cleaning.clean_order_lines(_dirty(spark))
+    write_parquet(cleaned, f"{scratch}/cleaned", ["status"])
+    assert "InsertIntoHadoopFsRelationCommand" in _last_write(spark) and "Sort" not in _last_write(spark)
+    stored = spark.read.parquet(f"{scratch}/cleaned").select(*cleaned.columns)
+    assert stored.exceptAll(cleaned).count() == cleaned.exceptAll(stored).count() == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) in (None, "0")
+
+
 def test_a_stored_build_becomes_current_without_a_copy(spark, scratch):
     stg = staging(spark)
     wh = build.materialized_warehouse(stg)
