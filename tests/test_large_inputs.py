@@ -64,6 +64,12 @@ def test_a_stored_build_becomes_current_without_a_copy(spark, scratch):
     assert spark.table("fixture_uncopied.fact_sales").count() == 8
 
 
+def test_large_facts_are_sorted_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(build, "SORTED_LINES", 10)
+    fact = build.materialized_warehouse(staging(spark)).fact
+    assert ", 40)" in next(line for line in _plan(build.fact_layout_plan(fact, lines=400)).splitlines() if "rangepartitioning" in line)
+
+
 def _changes(spark, rows):
     import datetime as dt
 
