@@ -7,10 +7,10 @@ import pytest
 from fixtures import staging, staging_rows
 from starmart.operators import curve
 from starmart.operators.components import connected_components
-from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into
+from starmart.operators.merge import base_rows, change_rows, live_lines, merge_into, with_mark
 from starmart.plans import build, cleaning, publish, staging_reports, summaries
-from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS
-from starmart.sources.store import TableStore, write_parquet
+from starmart.schema import CHANGE_SCHEMA, STAGING_COLUMNS, TEXT_SCHEMA
+from starmart.sources.store import TableStore, materialize, write_parquet
 
 
 def _plan(df):
@@ -90,6 +90,25 @@ def test_merging_reads_whole_lines_once(spark, scratch):
     assert sum("product_name" in line for line in scans) == 1
 
 
+def test_lines_without_a_change_are_told_apart_without_a_shuffle(spark):
+    lines = staging(spark)
+    marked = with_mark(lines, _changes(spark, [("delete", staging_rows()[0]), ("upsert", (-5, *staging_rows()[3][1:]))]))
+    assert {r["row_id"] for r in marked.where("_marked").collect()} == {staging_rows()[0][0]}
+    assert marked.count() == lines.count()
+    above_lines = _plan(marked).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in above_lines and "hashpartitioning" not in above_lines
+
+
+def test_the_load_writes_merged_lines_only_where_a_change_may_apply(spark, scratch, monkeypatch):
+    written = {}
+    monkeypatch.setattr(publish, "materialize", lambda df, name, *a, **k: written.setdefault(name, materialize(df, name, *a, **k)))
+    text = spark.createDataFrame([(1, "a.csv", 2, "made up for this test, to be rejected")], TEXT_SCHEMA)
+    stages = dict(publish.load_warehouse_from_sources(
+        staging(spark), text, _changes(spark, [("upsert", staging_rows()[0])]), f"{scratch}/load", "fixture_loaded").collect())
+    assert stages["merged"] == stages["clean"] == stages["fact_sales"] == 8
+    assert written["merged_lines"].count() == 1
+
+
 def test_refresh_stores_the_merged_lines_once(spark, scratch):
     wh = build.materialized_warehouse(staging(spark))
     publish.refresh_from_changes(wh, _changes(spark, [("delete", staging_rows()[0])]), f"{scratch}/refresh", "fixture_refreshed")
