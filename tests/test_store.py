@@ -33,3 +33,10 @@ def test_batches_of_one_table(spark, scratch):
     store.append("a", spark.range(3), 1)  # a replayed batch adds nothing
     assert store.read_batches("a", "id long").count() == 5
     assert store.read_batches("a", "id long", before=1).count() == 2
+
+
+def test_tables_written_side_by_side_are_committed_together(spark, scratch):
+    store = TableStore(spark, f"{scratch}/side_by_side")
+    read = store.replace_together({f"t{n}": spark.range(n) for n in range(1, 6)}, side_by_side=3)
+    assert {name: df.count() for name, df in read.items()} == {f"t{n}": n for n in range(1, 6)}
+    assert len({record["seq"] for record in store.snapshot().values()}) == 1
