@@ -57,9 +57,13 @@ def slices(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array]:
 
 def slice_places(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
     """Where ``slices`` begin and how many texts they have."""
-    _, bounds = text_bytes(column)
+    return places(text_bytes(column)[1], most)
+
+
+def places(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Where slices of about ``most`` values begin and how many rows they have; row k has the values ``bounds[k]:bounds[k+1]``."""
     at = 0
-    while at < len(column):
+    while at < len(bounds) - 1:
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
         yield at, end - at
         at = end

@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from starmart.llm.arrow_text import slices
+from starmart.llm.arrow_text import places, slices
 
 SPACE = "▁"  # stands for a space in pieces
+BATCH_IDS = 1 << 18  # ids that are decoded at once; as Python numbers they take ten times their size
 NEVER = -math.inf
 FRAGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -244,6 +245,14 @@ class Decoder:
             else:
                 self.text.append(b"" if p.type == p.CONTROL else p.piece.replace(SPACE, " ").encode())
 
+    def texts(self, lists: pa.Array, most: int = BATCH_IDS) -> Iterator[pa.Array]:
+        """The text of each list of ids, in parts of about ``most`` ids; null and empty lists give an empty text."""
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)])
+        for at, count in places(ends, most):
+            bounds = ends[at : at + count + 1].tolist()
+            yield pa.array([self.decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
+
     def decode(self, ids: list[int]) -> str:
         if not self.silent.isdisjoint(ids):  # such a piece also parts the bytes of a character
             runs, silent = [[]], self.silent
@@ -286,8 +295,7 @@ def encode(text: Column, model_path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model_path)
         for texts in batches:
-            parts = [encoder.encode(part) for part in slices(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield from map(encoder.encode, slices(texts))
 
     return ids(text)
 
@@ -299,8 +307,6 @@ def decode(ids: Column, model_path: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model_path)
         for lists in batches:
-            flat = lists.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            yield pa.array([decoder.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+            yield from decoder.texts(lists)
 
     return texts(ids)

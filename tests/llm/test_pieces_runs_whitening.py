@@ -3,8 +3,10 @@
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,19 @@ def test_any_piece_ids_decode_as_the_library_does(pieces):
         assert decoder.decode(ids) == library.decode(ids), ids
 
 
+def test_decoding_holds_a_part_of_the_ids_as_numbers(pieces):
+    decoder, ids = sentence_pieces.Decoder(pieces[0]), np.full(2_000_000, 500, np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(range(0, len(ids) + 1, 1000), pa.int32()), pa.array(ids))
+    tracemalloc.start()
+    try:
+        texts = [len(part) for part in decoder.texts(lists)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(texts) == 2000 and len(texts) > 1
+    assert peak < 16e6  # the pointers of a list of all ids alone take as much
+
+
 def test_periodic_runs_equal_a_scan_of_all_periods(spark):
     rng = random.Random(13)
     texts = [None, "", "a", "a " * 23, "a " * 24, "b\n" * 5000, "a b c " * 8, "a b c " * 7 + "a b x", prose(5, 3000), "ab " + "x y " * 30 + "x z " * 30]
